@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regex white space, the same set str.strip() removes for ASCII text.
-_INTEGER = r"^\s*([+-]?[0-9]+)\s*$"
-_BLANK = r"^\s*$"
+# ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
+WS = r"[ \t\n\x0B\f\r]"
+_INTEGER = rf"^{WS}*([+-]?[0-9]+){WS}*$"
+_BLANK = rf"^{WS}*$"
 
 
 def blank_to_null(c: Column) -> Column:

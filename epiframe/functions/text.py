@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def rtrim_ws(c: Column) -> Column:
     """Remove trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, r"\s+$", "")
+    return F.regexp_replace(c, r"[ \t\n\x0B\f\r]+$", "")
 
 
 def fold(c: Column) -> Column:

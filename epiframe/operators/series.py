@@ -17,7 +17,8 @@ from epiframe.schema import topline
 
 
 def series_window(partition: str = "COUNTRY_NAME") -> Window:
-    order = ["ISO_START_DATE", "WHO_REGION", "weekly_cases", "weekly_deaths"]
+    # The last two keys only order rows that tie on everything before them.
+    order = ["ISO_START_DATE", "WHO_REGION", "weekly_cases", "weekly_deaths", "ISO_YEAR", "ISO_WEEK"]
     return Window.partitionBy(partition).orderBy(*[F.col(c).asc_nulls_first() for c in order])
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from epiframe.functions.conversion import lenient_int, strict_date, strict_int
 from epiframe.schema import FACT_COLUMNS, MEASURES, NATURAL_KEYS, WIDE_COLUMNS
-from epiframe.session import lookup_side
+from epiframe.session import BROADCAST_MAX_ROWS, lookup_side
 
 
 class AmbiguousNaturalKeyError(ValueError):
@@ -94,6 +94,14 @@ class Dimensions:
     date: DataFrame
     age: DataFrame
     sex: DataFrame
+    # Row counts, when known (stored dimensions are counted once); used to size broadcasts.
+    sizes: dict[str, int] | None = None
+
+    def lookup(self, name: str, table: DataFrame) -> DataFrame:
+        """``table`` (this dimension or a projection of it) marked for broadcast when proven small."""
+        if self.sizes is not None and name in self.sizes:
+            return F.broadcast(table) if self.sizes[name] <= BROADCAST_MAX_ROWS else table
+        return lookup_side(table)
 
     def lookups(self) -> list[tuple[str, DataFrame, str, str]]:
         """(dimension name, table, natural-key column, surrogate-key column) for each dimension."""
@@ -169,16 +177,16 @@ def fact_load(clean: DataFrame, dims: Dimensions, strict: bool = False) -> DataF
                 f"{r['dimension']} key '{r['natural_key']}' matches {r['dim_rows']} dimension rows"
             )
     rows = _keyed_rows(clean).select(*NATURAL_KEYS, *[lenient_int(F.col(m)).alias(m) for m in MEASURES])
-    for _, table, natural, surrogate in dims.lookups():
-        rows = rows.join(lookup_side(table.select(natural, surrogate)), natural, "inner")
+    for name, table, natural, surrogate in dims.lookups():
+        rows = rows.join(dims.lookup(name, table.select(natural, surrogate)), natural, "inner")
     return rows.select(F.monotonically_increasing_id().alias("case_key"), *FACT_COLUMNS[1:])
 
 
 def analysis_base(fact: DataFrame, dims: Dimensions) -> DataFrame:
     """The wide rows: each fact row with its dimension attributes, keys dropped."""
     wide = fact
-    for _, table, _, surrogate in dims.lookups():
-        wide = wide.join(lookup_side(table), surrogate, "inner")
+    for name, table, _, surrogate in dims.lookups():
+        wide = wide.join(dims.lookup(name, table), surrogate, "inner")
     return wide.select(*WIDE_COLUMNS)
 
 
@@ -202,7 +210,7 @@ def check_orphan_keys(fact: DataFrame, dims: Dimensions) -> DataFrame:
     for name, table, _, surrogate in dims.lookups():
         hit = f"_hit_{name}"
         keys = table.select(surrogate).distinct().withColumn(hit, F.lit(True))
-        probe = probe.join(lookup_side(keys), surrogate, "left")
+        probe = probe.join(dims.lookup(name, keys), surrogate, "left")
         counts.append(F.count_if(F.col(hit).isNull()).alias(name))
     totals = probe.agg(*counts)
     return totals.select(

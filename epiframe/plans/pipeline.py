@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from epiframe.operators import clean as cleaning
 from epiframe.operators import metrics, quality, series, star
-from epiframe.schema import FACT_COLUMNS
+from epiframe.schema import FACT_COLUMNS, WIDE_COLUMNS
 from epiframe.session import work_dir
 from epiframe.sources.extract import read_extract, read_lookup
 from epiframe.sources.tables import StageStore, write_table
@@ -57,9 +57,8 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
 class Star:
     dims: star.Dimensions
     fact: DataFrame
-
-    def wide(self) -> DataFrame:
-        return star.analysis_base(self.fact, self.dims)
+    wide: DataFrame
+    sizes: dict[str, int]
 
 
 @dataclass
@@ -110,27 +109,29 @@ class Pipeline:
         return self.store.store("cleaned", self.cleaned(self.ingest()))
 
     def star(self) -> Star:
-        """Build (or reuse) the stored dimensions and fact, read back from storage."""
+        """Build (or reuse) the stored dimensions, fact and wide rows, read back from storage."""
         if self._star is None:
             cleaned = self.clean_snapshot()
-            dims = star.build_dimensions(cleaned)
-            stored = star.Dimensions(
-                *[self.store.store(name, df) for name, df in zip(DIMENSION_TABLES, [dims.country, dims.date, dims.age,
-                                                                                     dims.sex])]
-            )
+            built = star.build_dimensions(cleaned)
+            tables = [self.store.store(name, df) for name, df in
+                      zip(DIMENSION_TABLES, [built.country, built.date, built.age, built.sex])]
+            sizes = {name: df.count() for name, df in zip(["country", "date", "age", "sex"], tables)}
+            dims = star.Dimensions(*tables, sizes=sizes)
             # Partitioned by sex so that slice filters prune files through the broadcast sex dimension.
-            fact = self.store.store("fact", star.fact_load(cleaned, stored), partition_by=["sex_key"])
-            self._star = Star(stored, fact.select(*FACT_COLUMNS))
+            fact = self.store.store("fact", star.fact_load(cleaned, dims), partition_by=["sex_key"])
+            fact = fact.select(*FACT_COLUMNS)
+            # The wide rows feed every analysis; storing them once (partitioned by SEX, which
+            # every slice filters on) spares each analysis the four dimension joins.
+            wide = self.store.store("wide", star.analysis_base(fact, dims), partition_by=["SEX"])
+            self._star = Star(dims, fact, wide.select(*WIDE_COLUMNS), sizes)
         return self._star
 
     def wide(self) -> DataFrame:
-        return self.star().wide()
+        return self.star().wide
 
     def star_counts(self) -> DataFrame:
         s = self.star()
-        tables = dict(zip(DIMENSION_TABLES, [s.dims.country, s.dims.date, s.dims.age, s.dims.sex]))
-        tables["fact"] = s.fact
-        rows = [(name, df.count()) for name, df in tables.items()]
+        rows = [(f"dim_{name}", n) for name, n in s.sizes.items()] + [("fact", s.fact.count())]
         return self.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
     def load_checks(self) -> tuple[DataFrame, DataFrame]:

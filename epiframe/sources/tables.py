@@ -32,7 +32,12 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 class StageStore:
-    """Tables of one pipeline run under ``root``, each with a completion marker."""
+    """Tables of one pipeline run under ``root``, each with a completion marker.
+
+    The marker of a table is an empty folder named after the table and the
+    input fingerprint, written only after the table has been fully written.
+    Checking for it is a metadata lookup that runs no job.
+    """
 
     def __init__(self, spark: SparkSession, root: str, fingerprint: str):
         self.spark = spark
@@ -43,25 +48,20 @@ class StageStore:
         return f"{self.root}/{name}"
 
     def _marker(self, name: str) -> str:
-        return f"{self.root}/_done/{name}"
+        return f"{self.root}/_done/{name.replace('/', '.')}/{self.fingerprint}"
 
     def is_complete(self, name: str) -> bool:
         try:
-            rows = self.spark.read.json(self._marker(name)).collect()
+            self.spark.read.schema("done boolean").json(self._marker(name))
         except AnalysisException:
             return False
-        return len(rows) == 1 and rows[0]["fingerprint"] == self.fingerprint
-
-    def _mark(self, name: str, value: str) -> None:
-        marker = self.spark.createDataFrame([(value,)], "fingerprint string")
-        marker.coalesce(1).write.mode("overwrite").json(self._marker(name))
+        return True
 
-    def store(self, name: str, df: DataFrame, partition_by: list[str] | None = None, reuse: bool = True) -> DataFrame:
+    def store(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as table ``name`` unless a complete copy from the same inputs exists."""
-        if not (reuse and self.is_complete(name)):
-            self._mark(name, "pending")
+        if not self.is_complete(name):
             write_table(df, self.path(name), partition_by)
-            self._mark(name, self.fingerprint)
+            self.spark.range(0).selectExpr("true AS done").write.mode("overwrite").json(self._marker(name))
         return read_table(self.spark, self.path(name))
 
     def load(self, name: str) -> DataFrame:

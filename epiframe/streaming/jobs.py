@@ -1 +1,149 @@
-"""Placeholder replaced below."""
+"""The extract read as a stream: cleaned row by row and appended exactly once.
+
+Each stream reads the extract's files from their folder, converts and cleans
+every arriving row (the repair tables are static lookups, broadcast to the
+stream), and appends the result to a Parquet table through the file sink.  The
+sink's commit log and the query checkpoint make the append exactly-once: a
+stopped and restarted stream resumes after the last committed batch, so no row
+is lost or written twice.  No watermark is set and nothing is dropped for
+arriving late: a row reported weeks after later weeks lands in its own week.
+
+The weekly figures are served from what has arrived.  The stream keeps only the
+reported-total rows, already typed for the fact load, and the serving query
+adds them up per country code and week and attaches names, regions and ISO
+weeks from the dimensions of the streamed cleaned rows.  So the result always
+reflects every committed row, and a late row changes its week and every
+running total after it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from epiframe.functions.conversion import lenient_int, strict_date
+from epiframe.operators import clean as cleaning
+from epiframe.operators import series
+from epiframe.operators.star import typed_week
+from epiframe.schema import RAW_COLUMNS, TOTAL
+from epiframe.session import work_dir
+from epiframe.sources.extract import read_lookup, to_raw
+
+EXTRACT_FILES = "weekly_reports*.parquet"
+
+
+def extract_stream(spark: SparkSession, folder: str, files: str = EXTRACT_FILES, files_per_batch: int = 1) -> DataFrame:
+    """The extract's Parquet files in ``folder`` as a stream of raw rows, one file per micro-batch."""
+    schema = spark.read.option("pathGlobFilter", files).parquet(folder).schema
+    stream = (
+        spark.readStream.schema(schema)
+        .option("pathGlobFilter", files)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(folder)
+    )
+    return to_raw(stream)
+
+
+def cleaned_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    fixes = read_lookup(spark, f"{data_dir}/name_fixes.parquet")
+    ages = read_lookup(spark, f"{data_dir}/age_label_fixes.parquet")
+    return cleaning.clean(extract_stream(spark, data_dir), fixes, ages)
+
+
+def append_once(df: DataFrame, table: str, checkpoint: str) -> None:
+    """Append the stream ``df`` to the Parquet table ``table`` until the available input is consumed."""
+    query = (
+        df.writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start(table)
+    )
+    query.awaitTermination()
+
+
+def topline_rows(cleaned: DataFrame) -> DataFrame:
+    """Reported-total rows that the fact load keeps, typed: code, week start, cases, deaths."""
+    keep = (
+        (F.col("SEX") == TOTAL) & (F.col("AGEGROUP") == TOTAL)
+        & F.col("COUNTRY_CODE").isNotNull() & F.col("ISO_START_DATE").isNotNull()
+    )
+    return cleaned.where(keep).select(
+        "COUNTRY_CODE",
+        strict_date(F.col("ISO_START_DATE"), "ISO_START_DATE").alias("ISO_START_DATE"),
+        lenient_int(F.col("DAILY_CASES")).alias("DAILY_CASES"),
+        lenient_int(F.col("DAILY_CASES_DEATHS")).alias("DAILY_CASES_DEATHS"),
+    )
+
+
+class StreamTables:
+    """The tables the streams of one extract folder append to, under ``root``."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None):
+        self.spark = spark
+        self.data_dir = data_dir.rstrip("/")
+        self.root = (root or work_dir(spark, data_dir, "stream")).rstrip("/")
+
+    def ingest(self) -> DataFrame:
+        """Run the cleaning stream; return the cleaned table as committed so far."""
+        append_once(cleaned_stream(self.spark, self.data_dir), f"{self.root}/cleaned", f"{self.root}/_checkpoints/cleaned")
+        return self.spark.read.parquet(f"{self.root}/cleaned").select(*RAW_COLUMNS)
+
+    def topline(self) -> DataFrame:
+        """Run the stream of typed reported-total rows; return them as committed so far."""
+        rows = topline_rows(cleaned_stream(self.spark, self.data_dir))
+        append_once(rows, f"{self.root}/topline", f"{self.root}/_checkpoints/topline")
+        return self.spark.read.parquet(f"{self.root}/topline")
+
+
+def weekly_from_arrivals(topline: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Weekly cases and deaths per country from the arrived rows, as the batch weekly trend defines them.
+
+    The arrived rows are summed per (code, week start, case value) first; the
+    result is then spread over every dimension row its code and week start
+    match (one code can carry several names or regions, one week start several
+    ISO labels) and repeated once per dimension row of the total sentinel, as
+    the fact load would.
+    """
+    partial = topline.groupBy("COUNTRY_CODE", "ISO_START_DATE", "DAILY_CASES").agg(
+        F.sum("DAILY_CASES").alias("_cases"), F.sum("DAILY_CASES_DEATHS").alias("_deaths")
+    )
+    countries = cleaned.where(F.col("COUNTRY_CODE").isNotNull()).select(
+        "COUNTRY_CODE", "COUNTRY_NAME", "WHO_REGION").distinct()
+    weeks = typed_week(
+        cleaned.where(F.col("ISO_START_DATE").isNotNull()).select("ISO_START_DATE", "ISO_YEAR", "ISO_WEEK")
+    ).distinct()
+    # Dimension rows of the total sentinel: distinct age codes under 'All' (a NULL code is a
+    # value of its own) times whether the sex 'All' occurs.  One small aggregate, one row.
+    sentinel = cleaned.where((F.col("AGEGROUP") == TOTAL) | (F.col("SEX") == TOTAL)).agg(
+        F.count_distinct(F.when(F.col("AGEGROUP") == TOTAL, lenient_int(F.col("AGEGROUP_NUM")))).alias("codes"),
+        F.max(F.when(F.col("AGEGROUP") == TOTAL, F.col("AGEGROUP_NUM").isNull().cast("int"))).alias("null_code"),
+        F.max((F.col("SEX") == TOTAL).cast("int")).alias("sex_total"),
+    ).first()
+    copies = ((sentinel["codes"] or 0) + (sentinel["null_code"] or 0)) * (sentinel["sex_total"] or 0)
+    joined = partial.join(F.broadcast(countries), "COUNTRY_CODE").join(F.broadcast(weeks), "ISO_START_DATE")
+    weekly = joined.groupBy("COUNTRY_NAME", "WHO_REGION", "ISO_YEAR", "ISO_WEEK", "ISO_START_DATE", "DAILY_CASES").agg(
+        (F.sum("_cases") * F.lit(copies)).alias("weekly_cases"),
+        (F.sum("_deaths") * F.lit(copies)).alias("weekly_deaths"),
+    )
+    if copies == 0:
+        weekly = weekly.limit(0)
+    return weekly.select("COUNTRY_NAME", "WHO_REGION", "ISO_YEAR", "ISO_WEEK", "ISO_START_DATE", "weekly_cases",
+                         "weekly_deaths")
+
+
+def extract_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the extract into the cleaned table; return the table once the stream is consumed."""
+    return StreamTables(spark, data_dir).ingest()
+
+
+def weekly_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly cases and deaths per country, kept up to date from the streamed extract."""
+    tables = StreamTables(spark, data_dir)
+    cleaned = tables.ingest()
+    return weekly_from_arrivals(tables.topline(), cleaned)
+
+
+def cumulative_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running totals per country over the streamed weekly figures, late rows included."""
+    return series.cumulative_totals(weekly_trend_stream(spark, data_dir))

@@ -11,14 +11,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
+WS_CHARS = " \t\n\x0b\x0c\r"
 WS = r"[ \t\n\x0B\f\r]"
 _INTEGER = rf"^{WS}*([+-]?[0-9]+){WS}*$"
-_BLANK = rf"^{WS}*$"
 
 
 def blank_to_null(c: Column) -> Column:
     """NULL for an empty or all-white-space string, else the value unchanged."""
-    return F.when(c.rlike(_BLANK), F.lit(None).cast("string")).otherwise(c)
+    return F.when(F.trim(c, F.lit(WS_CHARS)) == "", F.lit(None).cast("string")).otherwise(c)
 
 
 def lenient_int(c: Column) -> Column:

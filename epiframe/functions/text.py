@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from epiframe.functions.conversion import WS_CHARS
+
 
 def rtrim_ws(c: Column) -> Column:
     """Remove trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, r"[ \t\n\x0B\f\r]+$", "")
+    return F.rtrim(c, F.lit(WS_CHARS))
 
 
 def fold(c: Column) -> Column:

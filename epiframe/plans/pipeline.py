@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from epiframe.operators import clean as cleaning
 from epiframe.operators import metrics, quality, series, star
 from epiframe.schema import FACT_COLUMNS, WIDE_COLUMNS
-from epiframe.session import work_dir
+from epiframe.session import spread, work_dir
 from epiframe.sources.extract import read_extract, read_lookup
 from epiframe.sources.tables import StageStore, write_table
 
@@ -102,7 +102,7 @@ class Pipeline:
     # Stored stages -------------------------------------------------------
     def ingest(self) -> DataFrame:
         """Store the raw table."""
-        return self.store.store("raw", self.raw())
+        return self.store.store("raw", spread(self.raw()))
 
     def clean_snapshot(self) -> DataFrame:
         """Store the cleaned table, derived from the stored raw table (which stays unchanged)."""

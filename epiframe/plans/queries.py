@@ -35,7 +35,7 @@ def clean_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_country_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _p(spark, data_dir)
-    return cleaning.country_aliases(p.raw(), p.name_fixes())
+    return cleaning.country_aliases(p.ingest(), p.name_fixes())
 
 
 def clean_uppercase(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,12 +44,12 @@ def clean_uppercase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_age_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _p(spark, data_dir)
-    return cleaning.age_labels(p.raw(), p.age_fixes(), "as_written")
+    return cleaning.age_labels(p.ingest(), p.age_fixes(), "as_written")
 
 
 def clean_age_labels_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _p(spark, data_dir)
-    return cleaning.age_labels(p.raw(), p.age_fixes(), "corrected")
+    return cleaning.age_labels(p.ingest(), p.age_fixes(), "corrected")
 
 
 def measure_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,31 +65,31 @@ def natural_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 # Profiles ------------------------------------------------------------------
 
 def profile_sorted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.sorted_rows(_p(spark, data_dir).raw())
+    return profile.sorted_rows(_p(spark, data_dir).ingest())
 
 
 def profile_distinct_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.distinct_names(_p(spark, data_dir).raw())
+    return profile.distinct_names(_p(spark, data_dir).ingest())
 
 
 def profile_bad_characters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.bad_characters(_p(spark, data_dir).raw())
+    return profile.bad_characters(_p(spark, data_dir).ingest())
 
 
 def profile_null_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.null_count(_p(spark, data_dir).raw())
+    return profile.null_count(_p(spark, data_dir).ingest())
 
 
 def profile_value_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.value_frequency(_p(spark, data_dir).raw())
+    return profile.value_frequency(_p(spark, data_dir).ingest())
 
 
 def profile_corrupt_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.corrupt_labels(_p(spark, data_dir).raw())
+    return profile.corrupt_labels(_p(spark, data_dir).ingest())
 
 
 def profile_label_code_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.label_code_frequency(_p(spark, data_dir).raw())
+    return profile.label_code_frequency(_p(spark, data_dir).ingest())
 
 
 def cleaning_verification(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,3 +53,15 @@ def lookup_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     free to re-plan it), so correctness never depends on the broadcast.
     """
     return F.broadcast(df) if bounded_rows(df, max_rows) is not None else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over the cluster when it arrives in fewer partitions than there are cores.
+
+    A large extract comes in many file splits and is left alone; a small file
+    with few row groups would otherwise keep every later stage at a handful of
+    tasks.  The round-robin repartition happens once, before the raw table is
+    stored.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

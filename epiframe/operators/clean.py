@@ -45,8 +45,8 @@ def uppercase_names(df: DataFrame) -> DataFrame:
 def age_labels(raw: DataFrame, age_fixes: DataFrame, variant: str = "as_written") -> DataFrame:
     """Repair the date-mangled age labels.
 
-    ``variant="as_written"`` uses the replacements of the original cleaning
-    script (``14-May`` becomes ``10-14``); ``"corrected"`` reads every label as
+    ``variant="as_written"`` uses the replacements as the established cleaning
+    applies them (``14-May`` becomes ``10-14``); ``"corrected"`` reads every label as
     month-day (``14-May`` becomes ``5-14``).
     """
     return recode(raw, "AGEGROUP", age_fixes, "raw_label", variant)

@@ -38,9 +38,9 @@ def country_summary_topline(wide: DataFrame) -> DataFrame:
 def weekly_trend(wide: DataFrame, strict: bool = False) -> DataFrame:
     """Weekly cases and deaths per country from the reported totals.
 
-    By default the groups also split on the row's own ``DAILY_CASES`` value (as
-    the published view does), so two totals for one week stay apart unless
-    their counts agree.  ``strict=True`` gives one row per country, region and week.
+    By default the groups also split on the row's own ``DAILY_CASES`` value (the
+    established definition of this report), so two totals for one week stay
+    apart unless their counts agree.  ``strict=True`` gives one row per country, region and week.
     """
     keys = ["COUNTRY_NAME", "WHO_REGION", *WEEK] + ([] if strict else ["DAILY_CASES"])
     return (

@@ -41,16 +41,18 @@ REPORT_PAGES: dict[str, list[str]] = {
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Digest of the input files' paths, sizes and modification times (contents are not read)."""
-    listing = (
-        spark.read.format("binaryFile")
-        .load(paths)
-        .select("path", "length", F.col("modificationTime").cast("string").alias("mtime"))
-        .orderBy("path")
-        .collect()
-    )
-    text = "\n".join(f"{r['path']}|{r['length']}|{r['mtime']}" for r in listing)
-    return hashlib.sha256(text.encode()).hexdigest()
+    """Digest of the input files' paths, sizes and modification times (contents are not read).
+
+    Each file is hashed on the executors and the hashes are combined with an
+    order-independent sum, so the listing of a large extract never gathers on
+    one task or the driver.
+    """
+    files = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+    digest = files.agg(
+        F.count("*").alias("n"),
+        F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("h"),
+    ).first()
+    return hashlib.sha256(f"{digest['n']}:{digest['h']}".encode()).hexdigest()
 
 
 @dataclass

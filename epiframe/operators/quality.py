@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from epiframe.functions.arithmetic import pct, rate, rounded_ratio
 from epiframe.functions.conversion import lenient_int, strict_int
-from epiframe.schema import COMPLETENESS_MEASURES, MEASURES, NATURAL_KEYS, RAW_COLUMNS, any_breakdown, by_age, topline
+from epiframe.schema import (
+    COMPLETENESS_MEASURES, MEASURES, NATURAL_KEYS, RAW_COLUMNS, any_breakdown, by_age, by_sex, topline,
+)
 
 AUDIT_COLUMNS = [
     "COUNTRY_NAME", "ISO_YEAR", "ISO_WEEK", "SEX", "AGEGROUP", "DAILY_CASES", "DAILY_CASES_DEATHS",
@@ -85,13 +87,16 @@ def reporting_completeness(wide: DataFrame) -> DataFrame:
     )
 
 
-def reporting_gap(wide: DataFrame) -> DataFrame:
-    """Reported total minus the sum of its age-band rows, per country-week.
+def reporting_gap(wide: DataFrame, breakdown: str = "age") -> DataFrame:
+    """Reported total minus the sum of its breakdown rows, per country-week.
 
-    The age side is grouped without the region and matched on name and week;
+    ``breakdown="age"`` adds the age-band rows (all sexes together);
+    ``breakdown="sex"`` adds the sex rows (all ages together).  The breakdown
+    side is grouped without the region and matched on name and week;
     overlapping bands all add, so a gap can be negative.  A week without any
-    age rows reads as a 100% gap.
+    breakdown rows reads as a 100% gap.
     """
+    part_rows = {"age": by_age(), "sex": by_sex()}[breakdown]
     week = ["COUNTRY_NAME", "ISO_YEAR", "ISO_WEEK", "ISO_START_DATE"]
     tops = (
         wide.where(topline())
@@ -99,7 +104,7 @@ def reporting_gap(wide: DataFrame) -> DataFrame:
         .agg(F.sum("DAILY_CASES").alias("topline_cases"), F.sum("DAILY_CASES_DEATHS").alias("topline_deaths"))
     )
     parts = (
-        wide.where(by_age())
+        wide.where(part_rows)
         .groupBy(*week)
         .agg(F.sum("DAILY_CASES").alias("_age_cases"), F.sum("DAILY_CASES_DEATHS").alias("_age_deaths"))
     )

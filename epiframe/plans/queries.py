@@ -253,6 +253,11 @@ def reporting_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reporting_gap(_p(spark, data_dir).wide())
 
 
+def sex_reporting_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country-week, the reported total minus its male and female rows, with the case gap in percent."""
+    return quality.reporting_gap(_p(spark, data_dir).wide(), breakdown="sex")
+
+
 def country_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.country_scorecard(_p(spark, data_dir).wide())
 

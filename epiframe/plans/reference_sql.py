@@ -310,22 +310,27 @@ REPORTING_COMPLETENESS = _with(
     f"{_pct(_BREAKDOWN_ROWS, 'count(*)')} AS pct_with_some_breakdown "
     "FROM wide GROUP BY COUNTRY_NAME, WHO_REGION"
 )
-REPORTING_GAP = _with(
-    ", tops AS (SELECT COUNTRY_NAME, WHO_REGION, ISO_YEAR, ISO_WEEK, ISO_START_DATE, "
-    "CAST(sum(DAILY_CASES) AS BIGINT) AS topline_cases, CAST(sum(DAILY_CASES_DEATHS) AS BIGINT) AS topline_deaths "
-    "FROM topline GROUP BY COUNTRY_NAME, WHO_REGION, ISO_YEAR, ISO_WEEK, ISO_START_DATE), "
-    "parts AS (SELECT COUNTRY_NAME, ISO_YEAR, ISO_WEEK, ISO_START_DATE, CAST(sum(DAILY_CASES) AS BIGINT) AS c, "
-    "CAST(sum(DAILY_CASES_DEATHS) AS BIGINT) AS d FROM wide WHERE SEX = 'All' AND AGEGROUP <> 'All' "
-    "GROUP BY COUNTRY_NAME, ISO_YEAR, ISO_WEEK, ISO_START_DATE), "
-    "j AS (SELECT t.*, CAST(coalesce(p.c, 0) AS BIGINT) AS disaggregated_cases, "
-    "CAST(coalesce(p.d, 0) AS BIGINT) AS disaggregated_deaths FROM tops t LEFT JOIN parts p "
-    "ON t.COUNTRY_NAME = p.COUNTRY_NAME AND t.ISO_YEAR = p.ISO_YEAR AND t.ISO_WEEK = p.ISO_WEEK "
-    "AND t.ISO_START_DATE = p.ISO_START_DATE) "
-    "SELECT COUNTRY_NAME, WHO_REGION, ISO_YEAR, ISO_WEEK, ISO_START_DATE, topline_cases, disaggregated_cases, "
-    "topline_cases - disaggregated_cases AS case_reporting_gap, topline_deaths, disaggregated_deaths, "
-    "topline_deaths - disaggregated_deaths AS death_reporting_gap, "
-    f"{_pct('topline_cases - disaggregated_cases', 'topline_cases')} AS case_gap_pct FROM j"
-)
+def _gap(part_filter: str) -> str:
+    return _with(
+        ", tops AS (SELECT COUNTRY_NAME, WHO_REGION, ISO_YEAR, ISO_WEEK, ISO_START_DATE, "
+        "CAST(sum(DAILY_CASES) AS BIGINT) AS topline_cases, CAST(sum(DAILY_CASES_DEATHS) AS BIGINT) AS topline_deaths "
+        "FROM topline GROUP BY COUNTRY_NAME, WHO_REGION, ISO_YEAR, ISO_WEEK, ISO_START_DATE), "
+        "parts AS (SELECT COUNTRY_NAME, ISO_YEAR, ISO_WEEK, ISO_START_DATE, CAST(sum(DAILY_CASES) AS BIGINT) AS c, "
+        f"CAST(sum(DAILY_CASES_DEATHS) AS BIGINT) AS d FROM wide WHERE {part_filter} "
+        "GROUP BY COUNTRY_NAME, ISO_YEAR, ISO_WEEK, ISO_START_DATE), "
+        "j AS (SELECT t.*, CAST(coalesce(p.c, 0) AS BIGINT) AS disaggregated_cases, "
+        "CAST(coalesce(p.d, 0) AS BIGINT) AS disaggregated_deaths FROM tops t LEFT JOIN parts p "
+        "ON t.COUNTRY_NAME = p.COUNTRY_NAME AND t.ISO_YEAR = p.ISO_YEAR AND t.ISO_WEEK = p.ISO_WEEK "
+        "AND t.ISO_START_DATE = p.ISO_START_DATE) "
+        "SELECT COUNTRY_NAME, WHO_REGION, ISO_YEAR, ISO_WEEK, ISO_START_DATE, topline_cases, disaggregated_cases, "
+        "topline_cases - disaggregated_cases AS case_reporting_gap, topline_deaths, disaggregated_deaths, "
+        "topline_deaths - disaggregated_deaths AS death_reporting_gap, "
+        f"{_pct('topline_cases - disaggregated_cases', 'topline_cases')} AS case_gap_pct FROM j"
+    )
+
+
+REPORTING_GAP = _gap("SEX = 'All' AND AGEGROUP <> 'All'")
+SEX_REPORTING_GAP = _gap("SEX <> 'All' AND AGEGROUP = 'All'")
 
 _AUDIT_FLAGS = (
     "CAST(CASE WHEN DAILY_CASES_DEATHS > DAILY_CASES THEN 1 ELSE 0 END AS INTEGER) AS flag_deaths_exceed_cases, "

@@ -59,6 +59,7 @@ CASES = {
     "reporting_gap": sql.REPORTING_GAP,
     "missing_report_weeks": sql.MISSING_REPORT_WEEKS,
     "cumulative_total_reconciliation": sql.CUMULATIVE_TOTAL_RECONCILIATION,
+    "sex_reporting_gap": sql.SEX_REPORTING_GAP,
     "country_scorecard": sql.COUNTRY_SCORECARD,
     "natural_key_duplicates": sql.NATURAL_KEY_DUPLICATES,
 }

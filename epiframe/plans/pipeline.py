@@ -82,7 +82,8 @@ class Pipeline:
         if self._store is None:
             root = self.root or work_dir(self.spark, self.data_dir)
             inputs = [self._path(n) for n in (EXTRACT, NAME_FIXES, AGE_FIXES)]
-            self._store = StageStore(self.spark, root, input_fingerprint(self.spark, inputs))
+            fingerprint = f"{input_fingerprint(self.spark, inputs)}-{self.age_variant}"
+            self._store = StageStore(self.spark, root, hashlib.sha256(fingerprint.encode()).hexdigest())
         return self._store
 
     # Lazy inputs ---------------------------------------------------------

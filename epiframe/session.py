@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import pathlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest lookup table, in rows, that is ever broadcast to every task.  Every
-# dimension of the star is far below it (countries, weeks, age labels, sexes).
-BROADCAST_MAX_ROWS = 1_000_000
+# Largest lookup table, in rows, that is ever broadcast to every task.  The widest
+# lookup (country code, name, region) stays within a few tens of megabytes at this
+# bound; every dimension of the star is far below it (countries, weeks, age labels,
+# sexes), and beyond it joins fall back to shuffle joins.
+BROADCAST_MAX_ROWS = 200_000
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -30,10 +34,24 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+@functools.cache
+def code_version() -> str:
+    """Digest of this library's source, so stored stages never outlive the code that made them."""
+    h = hashlib.sha1()
+    for path in sorted(pathlib.Path(__file__).parent.rglob("*.py")):
+        h.update(path.relative_to(pathlib.Path(__file__).parent).as_posix().encode())
+        h.update(path.read_bytes())
+    return h.hexdigest()[:12]
+
+
 def work_dir(spark: SparkSession, data_dir: str, purpose: str = "star") -> str:
-    """A stable folder for the intermediate tables derived from ``data_dir``."""
+    """A stable folder for the intermediate tables derived from ``data_dir`` by this code version.
+
+    The same input and code always map to the same folder, so a restarted job
+    finds the stages (and stream checkpoints) an earlier attempt completed.
+    """
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/epiframe/{purpose}-{digest}"
+    return f"{shared_dir(spark)}/epiframe/{purpose}-{digest}-{code_version()}"
 
 
 def bounded_rows(df: DataFrame, max_rows: int) -> int | None:

@@ -41,7 +41,8 @@ def audit_columns() -> dict[str, Column]:
             F.col("DETAILED_CASES").isNotNull() & (F.col("DETAILED_CASES").cast("long") != parts)
         ),
         "flag_missing_core_fields": _flag(missing),
-        "row_completeness_score_pct": pct(_present_optional(), F.lit(len(COMPLETENESS_MEASURES))),
+        # present x 100 / 5 is exactly present x 20, so no rounding is needed per row.
+        "row_completeness_score_pct": (_present_optional() * (100 // len(COMPLETENESS_MEASURES))).cast("double"),
     }
 
 

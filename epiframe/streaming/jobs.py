@@ -44,10 +44,12 @@ def extract_stream(spark: SparkSession, folder: str, files: str = EXTRACT_FILES,
     return to_raw(stream)
 
 
-def cleaned_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaned_stream(spark: SparkSession, data_dir: str, source: str | None = None,
+                   files: str = EXTRACT_FILES) -> DataFrame:
+    """Cleaned rows of the extract files matching ``files`` in ``source`` (``data_dir`` by default)."""
     fixes = read_lookup(spark, f"{data_dir}/name_fixes.parquet")
     ages = read_lookup(spark, f"{data_dir}/age_label_fixes.parquet")
-    return cleaning.clean(extract_stream(spark, data_dir), fixes, ages)
+    return cleaning.clean(extract_stream(spark, source or data_dir, files), fixes, ages)
 
 
 def append_once(df: DataFrame, table: str, checkpoint: str) -> None:
@@ -77,21 +79,33 @@ def topline_rows(cleaned: DataFrame) -> DataFrame:
 
 
 class StreamTables:
-    """The tables the streams of one extract folder append to, under ``root``."""
+    """The tables the streams of one extract folder append to, under ``root``.
 
-    def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None):
+    The extract's files are those matching ``files`` in ``source`` (by default the
+    ``weekly_reports*.parquet`` files beside the lookup tables in ``data_dir``);
+    an extract delivered as a folder of part files is read with
+    ``source=<that folder>, files="*.parquet"``.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None, source: str | None = None,
+                 files: str = EXTRACT_FILES):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.root = (root or work_dir(spark, data_dir, "stream")).rstrip("/")
+        self.source = source
+        self.files = files
+
+    def _cleaned_stream(self) -> DataFrame:
+        return cleaned_stream(self.spark, self.data_dir, self.source, self.files)
 
     def ingest(self) -> DataFrame:
         """Run the cleaning stream; return the cleaned table as committed so far."""
-        append_once(cleaned_stream(self.spark, self.data_dir), f"{self.root}/cleaned", f"{self.root}/_checkpoints/cleaned")
+        append_once(self._cleaned_stream(), f"{self.root}/cleaned", f"{self.root}/_checkpoints/cleaned")
         return self.spark.read.parquet(f"{self.root}/cleaned").select(*RAW_COLUMNS)
 
     def topline(self) -> DataFrame:
         """Run the stream of typed reported-total rows; return them as committed so far."""
-        rows = topline_rows(cleaned_stream(self.spark, self.data_dir))
+        rows = topline_rows(self._cleaned_stream())
         append_once(rows, f"{self.root}/topline", f"{self.root}/_checkpoints/topline")
         return self.spark.read.parquet(f"{self.root}/topline")
 

@@ -187,7 +187,7 @@ class Pipeline:
         Reads the published analyses, so :meth:`publish_analyses` runs first.
         """
         self.publish_analyses()
-        target = (export_dir or self.store.path("exports")).rstrip("/")
+        target = (export_dir or self.store.folder("exports")).rstrip("/")
         rows = []
         for page, datasets in REPORT_PAGES.items():
             for dataset in datasets:

@@ -1,14 +1,17 @@
 """Stored tables and published views.
 
-A stage writes its table with ``overwrite`` and then records a completion
-marker holding a fingerprint of its inputs.  A re-run whose marker matches
-reuses the table; anything else (no marker, a marker from other inputs, or a
-run stopped between the write and the marker) rewrites it.  So a restarted
-pipeline never keeps partial output and never doubles rows.
+A pipeline stage writes its table once per attempt into a new folder and then
+records a completion marker, named after a fingerprint of its inputs, that
+points at that attempt.  A re-run whose marker exists reads the marked attempt;
+anything else (no marker, or a run stopped before its marker) writes a fresh
+attempt.  Nothing is deleted or overwritten, a partial attempt is never read,
+and a restarted pipeline never doubles rows.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,11 +35,10 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 class StageStore:
-    """Tables of one pipeline run under ``root``, each with a completion marker.
+    """Tables of one pipeline under ``root``: write-once attempts plus completion markers.
 
-    The marker of a table is an empty folder named after the table and the
-    input fingerprint, written only after the table has been fully written.
-    Checking for it is a metadata lookup that runs no job.
+    Markers live at ``_done/<table>/<fingerprint>/<attempt>``; finding one is a
+    file listing on the driver and runs no job.
     """
 
     def __init__(self, spark: SparkSession, root: str, fingerprint: str):
@@ -44,25 +46,46 @@ class StageStore:
         self.root = root.rstrip("/")
         self.fingerprint = fingerprint
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def _key(self, name: str) -> str:
+        return name.replace("/", ".")
 
-    def _marker(self, name: str) -> str:
-        return f"{self.root}/_done/{name.replace('/', '.')}/{self.fingerprint}"
+    def _markers(self, name: str) -> str:
+        return f"{self.root}/_done/{self._key(name)}/{self.fingerprint}"
 
-    def is_complete(self, name: str) -> bool:
+    def _attempt_path(self, name: str, attempt: str) -> str:
+        return f"{self.root}/tables/{self._key(name)}/{self.fingerprint[:16]}-{attempt}"
+
+    def completed_attempt(self, name: str) -> str | None:
         try:
-            self.spark.read.schema("done boolean").json(self._marker(name))
+            files = self.spark.read.schema("attempt string").json(f"{self._markers(name)}/*").inputFiles()
         except AnalysisException:
-            return False
-        return True
+            return None
+        prefix = self._markers(name) + "/"
+        attempts = sorted({f.split(prefix, 1)[1].split("/", 1)[0] for f in files if prefix in f})
+        return attempts[0] if attempts else None
+
+    def is_complete(self, name: str) -> bool:
+        return self.completed_attempt(name) is not None
 
     def store(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as table ``name`` unless a complete copy from the same inputs exists."""
-        if not self.is_complete(name):
-            write_table(df, self.path(name), partition_by)
-            self.spark.range(0).selectExpr("true AS done").write.mode("overwrite").json(self._marker(name))
-        return read_table(self.spark, self.path(name))
+        attempt = self.completed_attempt(name)
+        if attempt is None:
+            attempt = uuid.uuid4().hex[:12]
+            writer = df.write.mode("errorifexists")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(self._attempt_path(name, attempt))
+            self.spark.range(1).selectExpr("true AS done").write.mode("errorifexists").json(
+                f"{self._markers(name)}/{attempt}")
+        return read_table(self.spark, self._attempt_path(name, attempt))
 
     def load(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.path(name))
+        attempt = self.completed_attempt(name)
+        if attempt is None:
+            raise FileNotFoundError(f"stage '{name}' has not completed under {self.root}")
+        return read_table(self.spark, self._attempt_path(name, attempt))
+
+    def folder(self, name: str) -> str:
+        """A folder of this pipeline's own for outputs written outside the stage tables."""
+        return f"{self.root}/{name}"

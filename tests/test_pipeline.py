@@ -41,3 +41,16 @@ def test_refresh_twice_gives_one_runs_output(spark):
     for page, dataset, n in rows1:
         assert spark.table(dataset).count() == n
         assert spark.read.parquet(f"{exports}/{page}/{dataset}").count() == n
+
+
+def test_stage_store_reuses_completed_attempts_and_never_reads_partial_ones(spark):
+    from epiframe.sources.tables import StageStore
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    store = StageStore(spark, root, "fingerprint-one")
+    # An attempt that stopped before its marker: its rows must never be read.
+    spark.range(2).write.parquet(f"{root}/tables/t/fingerprint-one-stopped")
+    assert store.store("t", spark.range(5)).count() == 5
+    first = store.completed_attempt("t")
+    again = StageStore(spark, root, "fingerprint-one")
+    assert again.store("t", spark.range(100)).count() == 5 and again.completed_attempt("t") == first
+    assert StageStore(spark, root, "fingerprint-two").store("t", spark.range(3)).count() == 3

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,17 @@ REPORT_PAGES: dict[str, list[str]] = {
 }
 
 
+# Independent small jobs submitted at once, so their scheduling overheads overlap.
+CONCURRENT_JOBS = 4
+
+
+def run_concurrently(tasks: dict[str, Callable[[], object]], workers: int = CONCURRENT_JOBS) -> dict[str, object]:
+    """Run independent Spark jobs from several driver threads; results keep the order of ``tasks``."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Digest of the input files' paths, sizes and modification times (contents are not read).
 
@@ -115,9 +127,12 @@ class Pipeline:
         """Build (or reuse) the stored dimensions, fact and wide rows, read back from storage."""
         if self._star is None:
             cleaned = self.clean_snapshot()
-            built = star.build_dimensions(cleaned)
-            tables = [self.store.store(name, df) for name, df in
-                      zip(DIMENSION_TABLES, [built.country, built.date, built.age, built.sex])]
+            builders = [star.dim_country, star.dim_date, star.dim_age, star.dim_sex]
+            stored = run_concurrently({
+                name: (lambda name=name, build=build: self.store.store(name, lambda: build(cleaned)))
+                for name, build in zip(DIMENSION_TABLES, builders)
+            })
+            tables = list(stored.values())
             sizes = {name: df.count() for name, df in zip(["country", "date", "age", "sex"], tables)}
             dims = star.Dimensions(*tables, sizes=sizes)
             # Partitioned by sex so that slice filters prune files through the broadcast sex dimension.
@@ -173,13 +188,22 @@ class Pipeline:
         }
 
     def publish_analyses(self) -> DataFrame:
-        """Store every analysis and publish it as a view of the stored table; report row counts."""
-        counts = []
-        for name, build in self.analyses().items():
-            stored = self.store.store(f"analyses/{name}", build())
+        """Store every analysis and publish it as a view of the stored table; report row counts.
+
+        ``weekly_trend`` is published first, since four analyses read it by name;
+        the others run concurrently.
+        """
+        builds = self.analyses()
+
+        def publish(name: str) -> int:
+            stored = self.store.store(f"analyses/{name}", builds[name]())
             stored.createOrReplaceTempView(name)
-            counts.append((name, self.spark.table(name).count()))
-        return self.spark.createDataFrame(counts, "analysis string, row_count bigint")
+            return self.spark.table(name).count()
+
+        counts = {"weekly_trend": publish("weekly_trend")}
+        counts.update(run_concurrently({n: (lambda n=n: publish(n)) for n in builds if n != "weekly_trend"}))
+        rows = [(name, counts[name]) for name in builds]
+        return self.spark.createDataFrame(rows, "analysis string, row_count bigint")
 
     def export_reports(self, export_dir: str | None = None) -> DataFrame:
         """Write each report page's datasets to ``export_dir/page/dataset`` and count them as read back.
@@ -188,12 +212,15 @@ class Pipeline:
         """
         self.publish_analyses()
         target = (export_dir or self.store.folder("exports")).rstrip("/")
-        rows = []
-        for page, datasets in REPORT_PAGES.items():
-            for dataset in datasets:
-                path = f"{target}/{page}/{dataset}"
-                write_table(self.spark.table(dataset), path)
-                rows.append((page, dataset, self.spark.read.parquet(path).count()))
+
+        def export(page: str, dataset: str) -> int:
+            path = f"{target}/{page}/{dataset}"
+            write_table(self.spark.table(dataset), path)
+            return self.spark.read.parquet(path).count()
+
+        pairs = [(page, dataset) for page, datasets in REPORT_PAGES.items() for dataset in datasets]
+        counts = run_concurrently({f"{p}/{d}": (lambda p=p, d=d: export(p, d)) for p, d in pairs})
+        rows = [(p, d, counts[f"{p}/{d}"]) for p, d in pairs]
         return self.spark.createDataFrame(rows, "page string, dataset string, row_count bigint")
 
     def refresh(self, export_dir: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ and a restarted pipeline never doubles rows.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -67,10 +68,17 @@ class StageStore:
     def is_complete(self, name: str) -> bool:
         return self.completed_attempt(name) is not None
 
-    def store(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as table ``name`` unless a complete copy from the same inputs exists."""
+    def store(self, name: str, df: DataFrame | Callable[[], DataFrame],
+              partition_by: list[str] | None = None) -> DataFrame:
+        """Write ``df`` as table ``name`` unless a complete copy from the same inputs exists.
+
+        ``df`` may be a function building the DataFrame, so that work done while
+        building it (such as a checkpoint) is skipped when the stage is complete.
+        """
         attempt = self.completed_attempt(name)
         if attempt is None:
+            if callable(df):
+                df = df()
             attempt = uuid.uuid4().hex[:12]
             writer = df.write.mode("errorifexists")
             if partition_by:

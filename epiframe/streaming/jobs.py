@@ -26,7 +26,7 @@ from epiframe.operators import clean as cleaning
 from epiframe.operators import series
 from epiframe.operators.star import typed_week
 from epiframe.schema import RAW_COLUMNS, TOTAL
-from epiframe.session import work_dir
+from epiframe.session import lookup_side, work_dir
 from epiframe.sources.extract import read_lookup, to_raw
 
 EXTRACT_FILES = "weekly_reports*.parquet"
@@ -135,7 +135,8 @@ def weekly_from_arrivals(topline: DataFrame, cleaned: DataFrame) -> DataFrame:
         F.max((F.col("SEX") == TOTAL).cast("int")).alias("sex_total"),
     ).first()
     copies = ((sentinel["codes"] or 0) + (sentinel["null_code"] or 0)) * (sentinel["sex_total"] or 0)
-    joined = partial.join(F.broadcast(countries), "COUNTRY_CODE").join(F.broadcast(weeks), "ISO_START_DATE")
+    # The country and week tuples are broadcast only when their size is proven small.
+    joined = partial.join(lookup_side(countries), "COUNTRY_CODE").join(lookup_side(weeks), "ISO_START_DATE")
     weekly = joined.groupBy("COUNTRY_NAME", "WHO_REGION", "ISO_YEAR", "ISO_WEEK", "ISO_START_DATE", "DAILY_CASES").agg(
         (F.sum("_cases") * F.lit(copies)).alias("weekly_cases"),
         (F.sum("_deaths") * F.lit(copies)).alias("weekly_deaths"),

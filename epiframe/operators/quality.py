@@ -125,6 +125,77 @@ def reporting_gap(wide: DataFrame, breakdown: str = "age") -> DataFrame:
     )
 
 
+# The oldest single year of age counted: open bands ("80+") and older single years end here.
+AGE_TOP = 100
+
+
+def age_band_bounds(label: Column) -> tuple[Column, Column]:
+    """First and last year of age an age label covers, both at most ``AGE_TOP``; NULLs for other labels.
+
+    A label is a range (``15-19``), an open band (``80+``) or a single year
+    (``87``), each number of one to three digits.  A reversed range and any other
+    text (``Unknown``, an unrepaired date label) covers no year.
+    """
+    span = label.rlike(r"^[0-9]{1,3}-[0-9]{1,3}$")
+    open_top = label.rlike(r"^[0-9]{1,3}\+$")
+    single = label.rlike(r"^[0-9]{1,3}$")
+    first = F.when(span | open_top | single, F.regexp_extract(label, r"^([0-9]+)", 1).try_cast("int"))
+    last = (
+        F.when(span, F.regexp_extract(label, r"-([0-9]+)$", 1).try_cast("int"))
+        .when(open_top, F.greatest(first, F.lit(AGE_TOP)))
+        .when(single, first)
+    )
+    valid = first <= last
+    top = F.lit(AGE_TOP)
+    return F.when(valid, F.least(first, top)), F.when(valid, F.least(last, top))
+
+
+def age_band_coverage(wide: DataFrame) -> DataFrame:
+    """Per country-week, how completely and how cleanly its age rows cover the years of age 0 to ``AGE_TOP``.
+
+    ``years_covered`` counts the single years that some age label covers and
+    ``overlapping_years`` those covered by two or more different labels, whose
+    cases the age breakdown then adds twice; ``complete`` is true when every year
+    is covered.  ``unparsed_rows`` are age rows whose label names no range.  So a
+    reporting gap can be read against a complete, partial or overlapping breakdown.
+
+    One scan and three partial aggregations: the rows are reduced to one row
+    per week and label (so a large country never gathers in one task), only
+    those few labels are spread out into years, counted per week and year, and
+    then per week.  Each label's rows ride on its first year (or on the NULL
+    year of a label naming no range), so they are added exactly once.
+    """
+    week = ["COUNTRY_NAME", "WHO_REGION", "ISO_YEAR", "ISO_WEEK", "ISO_START_DATE"]
+    first, last = age_band_bounds(F.col("AGEGROUP"))
+    labels = (
+        wide.where(by_age())
+        .groupBy(*week, "AGEGROUP")
+        .agg(F.count("*").alias("_rows"))
+        .select(*week, "_rows", first.alias("_first"), last.alias("_last"))
+    )
+    spread = labels.select(
+        *week, "_rows", F.posexplode_outer(F.sequence("_first", "_last")).alias("_pos", "_year")
+    )
+    carries = F.coalesce(F.col("_pos"), F.lit(0)) == 0
+    per_year = spread.groupBy(*week, "_year").agg(
+        F.count("*").alias("_labels"),
+        F.sum(F.when(carries, F.col("_rows"))).alias("_rows"),
+        F.count_if(carries).alias("_label_count"),
+        F.sum(F.when(F.col("_pos").isNull(), F.col("_rows"))).alias("_unparsed"),
+    )
+    return (
+        per_year.groupBy(*week)
+        .agg(
+            F.sum("_rows").alias("age_rows"),
+            F.sum("_label_count").alias("age_labels"),
+            F.coalesce(F.sum("_unparsed"), F.lit(0).cast("long")).alias("unparsed_rows"),
+            F.count("_year").alias("years_covered"),
+            F.count_if(F.col("_year").isNotNull() & (F.col("_labels") > 1)).alias("overlapping_years"),
+        )
+        .withColumn("complete", F.col("years_covered") == AGE_TOP + 1)
+    )
+
+
 def country_scorecard(wide: DataFrame) -> DataFrame:
     """Headline totals, rates, coverage and audit results per country, in one pass over the wide rows."""
     checks = audit_columns()

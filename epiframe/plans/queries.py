@@ -258,6 +258,11 @@ def sex_reporting_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reporting_gap(_p(spark, data_dir).wide(), breakdown="sex")
 
 
+def age_band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country-week, which years of age the age rows cover, where labels overlap, and whether coverage is complete."""
+    return quality.age_band_coverage(_p(spark, data_dir).wide())
+
+
 def country_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.country_scorecard(_p(spark, data_dir).wide())
 

@@ -332,6 +332,37 @@ def _gap(part_filter: str) -> str:
 REPORTING_GAP = _gap("SEX = 'All' AND AGEGROUP <> 'All'")
 SEX_REPORTING_GAP = _gap("SEX <> 'All' AND AGEGROUP = 'All'")
 
+# Years of age each age label covers (0-100, open bands and older ages ending at 100), per country-week.
+_WEEK = "COUNTRY_NAME, WHO_REGION, ISO_YEAR, ISO_WEEK, ISO_START_DATE"
+_SAME_WEEK = " AND ".join(f"l.{c} IS NOT DISTINCT FROM y.{c}" for c in _WEEK.split(", "))
+AGE_BAND_COVERAGE = _with(
+    f", labels AS (SELECT {_WEEK}, AGEGROUP, count(*) AS n FROM wide WHERE SEX = 'All' AND AGEGROUP <> 'All' "
+    f"GROUP BY {_WEEK}, AGEGROUP), "
+    f"parsed AS (SELECT {_WEEK}, AGEGROUP, n, "
+    "CASE WHEN regexp_full_match(AGEGROUP, '[0-9]{1,3}-[0-9]{1,3}') "
+    "THEN CAST(split_part(AGEGROUP, '-', 1) AS INTEGER) END AS span_lo, "
+    "CASE WHEN regexp_full_match(AGEGROUP, '[0-9]{1,3}-[0-9]{1,3}') "
+    "THEN CAST(split_part(AGEGROUP, '-', 2) AS INTEGER) END AS span_hi, "
+    "CASE WHEN regexp_full_match(AGEGROUP, '[0-9]{1,3}[+]') "
+    "THEN CAST(rtrim(AGEGROUP, '+') AS INTEGER) END AS open_lo, "
+    "CASE WHEN regexp_full_match(AGEGROUP, '[0-9]{1,3}') THEN CAST(AGEGROUP AS INTEGER) END AS one "
+    "FROM labels), "
+    f"bounds AS (SELECT {_WEEK}, AGEGROUP, n, coalesce(span_lo, open_lo, one) AS lo, "
+    "coalesce(span_hi, CASE WHEN open_lo IS NOT NULL THEN greatest(open_lo, 100) END, one) AS hi FROM parsed), "
+    f"per_label AS (SELECT {_WEEK}, CAST(sum(n) AS BIGINT) AS age_rows, CAST(count(*) AS BIGINT) AS age_labels, "
+    "CAST(coalesce(sum(n) FILTER (WHERE lo IS NULL OR lo > hi), 0) AS BIGINT) AS unparsed_rows "
+    f"FROM bounds GROUP BY {_WEEK}), "
+    f"covered AS (SELECT {_WEEK}, y, count(*) AS k FROM (SELECT {_WEEK}, "
+    "unnest(generate_series(least(lo, 100), least(hi, 100))) AS y FROM bounds WHERE lo <= hi) "
+    f"GROUP BY {_WEEK}, y), "
+    f"per_year AS (SELECT {_WEEK}, count(*) AS years, count(*) FILTER (WHERE k > 1) AS overlaps FROM covered "
+    f"GROUP BY {_WEEK}) "
+    "SELECT " + ", ".join(f"l.{c}" for c in _WEEK.split(", ")) + ", l.age_rows, l.age_labels, l.unparsed_rows, "
+    "CAST(coalesce(y.years, 0) AS BIGINT) AS years_covered, "
+    "CAST(coalesce(y.overlaps, 0) AS BIGINT) AS overlapping_years, coalesce(y.years, 0) = 101 AS complete "
+    f"FROM per_label l LEFT JOIN per_year y ON {_SAME_WEEK}"
+)
+
 _AUDIT_FLAGS = (
     "CAST(CASE WHEN DAILY_CASES_DEATHS > DAILY_CASES THEN 1 ELSE 0 END AS INTEGER) AS flag_deaths_exceed_cases, "
     "CAST(CASE WHEN DETAILED_CASES IS NOT NULL AND CAST(DETAILED_CASES AS BIGINT) <> "

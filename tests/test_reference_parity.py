@@ -60,6 +60,7 @@ CASES = {
     "missing_report_weeks": sql.MISSING_REPORT_WEEKS,
     "cumulative_total_reconciliation": sql.CUMULATIVE_TOTAL_RECONCILIATION,
     "sex_reporting_gap": sql.SEX_REPORTING_GAP,
+    "age_band_coverage": sql.AGE_BAND_COVERAGE,
     "country_scorecard": sql.COUNTRY_SCORECARD,
     "natural_key_duplicates": sql.NATURAL_KEY_DUPLICATES,
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiframe.functions.arithmetic import pct, rate, rounded_ratio
@@ -159,11 +159,13 @@ def age_band_coverage(wide: DataFrame) -> DataFrame:
     is covered.  ``unparsed_rows`` are age rows whose label names no range.  So a
     reporting gap can be read against a complete, partial or overlapping breakdown.
 
-    One scan and three partial aggregations: the rows are reduced to one row
-    per week and label (so a large country never gathers in one task), only
-    those few labels are spread out into years, counted per week and year, and
-    then per week.  Each label's rows ride on its first year (or on the NULL
-    year of a label naming no range), so they are added exactly once.
+    One scan, one partial aggregation and one window: the rows are reduced to
+    one row per week and label (so a large country never gathers in one task),
+    and each label becomes two edge events, +1 at its first year and -1 after
+    its last.  Sorted by year within the week, the running sum of the edges is
+    the number of labels covering each stretch of years up to the next edge, so
+    the work grows with the labels, not with the width of their bands.  The
+    final aggregation reuses the window's partitioning by week.
     """
     week = ["COUNTRY_NAME", "WHO_REGION", "ISO_YEAR", "ISO_WEEK", "ISO_START_DATE"]
     first, last = age_band_bounds(F.col("AGEGROUP"))
@@ -173,24 +175,32 @@ def age_band_coverage(wide: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("_rows"))
         .select(*week, "_rows", first.alias("_first"), last.alias("_last"))
     )
-    spread = labels.select(
-        *week, "_rows", F.posexplode_outer(F.sequence("_first", "_last")).alias("_pos", "_year")
-    )
-    carries = F.coalesce(F.col("_pos"), F.lit(0)) == 0
-    per_year = spread.groupBy(*week, "_year").agg(
-        F.count("*").alias("_labels"),
-        F.sum(F.when(carries, F.col("_rows"))).alias("_rows"),
-        F.count_if(carries).alias("_label_count"),
-        F.sum(F.when(F.col("_pos").isNull(), F.col("_rows"))).alias("_unparsed"),
-    )
+
+    def edge(pos: Column, delta: int, rows: Column) -> Column:
+        return F.struct(pos.alias("pos"), F.lit(delta).alias("delta"), rows.alias("rows"))
+
+    # A label naming no range gives one edge with no year and no effect on coverage; it carries its rows.
+    no_rows = F.lit(None).cast("long")
+    edges = labels.select(
+        *week,
+        F.col("_first").isNull().alias("_unparsed"),
+        F.explode(
+            F.when(F.col("_first").isNull(), F.array(edge(F.lit(None).cast("int"), 0, F.col("_rows"))))
+            .otherwise(F.array(edge(F.col("_first"), 1, F.col("_rows")), edge(F.col("_last") + 1, -1, no_rows)))
+        ).alias("e"),
+    ).select(*week, "_unparsed", "e.pos", "e.delta", "e.rows")
+    order = Window.partitionBy(*week).orderBy(F.col("pos").asc_nulls_first())
+    depth = F.sum("delta").over(order.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    stretch = F.coalesce(F.lead("pos").over(order) - F.col("pos"), F.lit(0))
+    swept = edges.select(*week, "_unparsed", "delta", "rows", depth.alias("_depth"), stretch.alias("_years"))
     return (
-        per_year.groupBy(*week)
+        swept.groupBy(*week)
         .agg(
-            F.sum("_rows").alias("age_rows"),
-            F.sum("_label_count").alias("age_labels"),
-            F.coalesce(F.sum("_unparsed"), F.lit(0).cast("long")).alias("unparsed_rows"),
-            F.count("_year").alias("years_covered"),
-            F.count_if(F.col("_year").isNotNull() & (F.col("_labels") > 1)).alias("overlapping_years"),
+            F.sum("rows").alias("age_rows"),
+            F.count("rows").alias("age_labels"),
+            F.coalesce(F.sum(F.when(F.col("_unparsed"), F.col("rows"))), F.lit(0).cast("long")).alias("unparsed_rows"),
+            F.sum(F.when(F.col("_depth") >= 1, F.col("_years")).otherwise(0).cast("long")).alias("years_covered"),
+            F.sum(F.when(F.col("_depth") >= 2, F.col("_years")).otherwise(0).cast("long")).alias("overlapping_years"),
         )
         .withColumn("complete", F.col("years_covered") == AGE_TOP + 1)
     )

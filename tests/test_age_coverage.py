@@ -50,6 +50,9 @@ def test_coverage_matches_brute_force(spark):
         (None, 3, "0-79", "All"), (None, 3, "80+", "All"), (None, 3, "14-May", "All"),
         ("B", 1, "All", "Male"), ("B", 1, "0-100", "Female"),
         ("C", 4, "0-49", "All"), ("C", 4, "50-100", "All"),
+        # Several edges on one year: one range under two spellings, a band ending where another starts.
+        ("D", 5, "5-9", "All"), ("D", 5, "05-09", "All"), ("D", 5, "9-9", "All"), ("D", 5, "10-12", "All"),
+        ("D", 5, "0-4", "All"), ("D", 5, "3", "All"),
     ]
     got = {(r["COUNTRY_NAME"], r["ISO_WEEK"]): r for r in age_band_coverage(wide_rows(spark, rows)).collect()}
 
@@ -77,4 +80,5 @@ def test_coverage_matches_brute_force(spark):
         assert r["complete"] == (len(covering) == AGE_TOP + 1)
     assert got[("A", 1)]["overlapping_years"] == 10
     assert got[(None, 3)]["complete"] and got[("C", 4)]["complete"]
+    assert got[("D", 5)]["years_covered"] == 13 and got[("D", 5)]["overlapping_years"] == 6
     assert got[("A", 2)]["years_covered"] == 2  # 87 and the open band clamped to the top year

@@ -117,6 +117,24 @@ def regional_summary(wide: DataFrame, approximate: bool = False, lg_config_k: in
     )
 
 
+def regional_weekly_trend(wide: DataFrame) -> DataFrame:
+    """Per region and week, the countries reporting a total, their cases and deaths, and the fatality rate.
+
+    The weekly counterpart of :func:`regional_summary`, for following a region
+    over time.  Names are counted distinct (partial aggregation per region, week
+    and name), so a country reporting a week twice counts once.
+    """
+    return (
+        wide.where(topline())
+        .groupBy("WHO_REGION", *WEEK)
+        .agg(
+            F.count_distinct("COUNTRY_NAME").cast("long").alias("countries_reporting"),
+            *_sums(weekly_cases="DAILY_CASES", weekly_deaths="DAILY_CASES_DEATHS"),
+        )
+        .withColumn("cfr_pct", rate("weekly_deaths", "weekly_cases"))
+    )
+
+
 def sex_comparison(wide: DataFrame) -> DataFrame:
     return (
         wide.where(by_sex())

@@ -189,6 +189,11 @@ def regional_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.regional_summary(_p(spark, data_dir).wide(), approximate=True)
 
 
+def regional_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and week: countries reporting, cases, deaths and fatality rate from the reported totals."""
+    return metrics.regional_weekly_trend(_p(spark, data_dir).wide())
+
+
 def sex_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.sex_comparison(_p(spark, data_dir).wide())
 

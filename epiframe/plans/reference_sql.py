@@ -252,6 +252,13 @@ REGIONAL_SUMMARY = _with(
     "CAST(sum(DAILY_CASES) AS BIGINT) AS total_cases, CAST(sum(DAILY_CASES_DEATHS) AS BIGINT) AS total_deaths, "
     f"{_rate('sum(DAILY_CASES_DEATHS)', 'sum(DAILY_CASES)')} AS cfr_pct FROM topline GROUP BY WHO_REGION"
 )
+REGIONAL_WEEKLY_TREND = _with(
+    "SELECT WHO_REGION, ISO_YEAR, ISO_WEEK, ISO_START_DATE, CAST(count(DISTINCT COUNTRY_NAME) AS BIGINT) "
+    "AS countries_reporting, CAST(sum(DAILY_CASES) AS BIGINT) AS weekly_cases, "
+    "CAST(sum(DAILY_CASES_DEATHS) AS BIGINT) AS weekly_deaths, "
+    f"{_rate('sum(DAILY_CASES_DEATHS)', 'sum(DAILY_CASES)')} AS cfr_pct "
+    "FROM topline GROUP BY WHO_REGION, ISO_YEAR, ISO_WEEK, ISO_START_DATE"
+)
 SEX_COMPARISON = _with(
     "SELECT SEX, CAST(sum(DETAILED_CASES_CONFIRMED) AS BIGINT) AS total_cases, "
     "CAST(sum(DETAILED_CASES_DEATHS_CONFIRMED) AS BIGINT) AS total_deaths, "

@@ -61,6 +61,7 @@ CASES = {
     "cumulative_total_reconciliation": sql.CUMULATIVE_TOTAL_RECONCILIATION,
     "sex_reporting_gap": sql.SEX_REPORTING_GAP,
     "age_band_coverage": sql.AGE_BAND_COVERAGE,
+    "regional_weekly_trend": sql.REGIONAL_WEEKLY_TREND,
     "country_scorecard": sql.COUNTRY_SCORECARD,
     "natural_key_duplicates": sql.NATURAL_KEY_DUPLICATES,
 }

@@ -5,6 +5,9 @@ The feature domain is cut into groups of parts so that at least one group holds
 k differences; within that group, all parts but one are then equal.  A set's signatures are the
 hashes of every choice of all parts but one in every group, so similar sets always share one.
 Sets are compared within bands of nearly equal size: a set signs for its own band and the next.
+
+Each set also has a sketch of 256 parities.  Every element in which two sets differ flips one bit,
+so sets whose sketches differ in more bits than the similarity allows elements can't be similar.
 """
 
 from __future__ import annotations
@@ -65,26 +68,37 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found) if found else elements[:0]
 
 
+def sketch(elements: np.ndarray) -> np.ndarray:
+    """Four words whose 256 bits are the parities of the elements that hash to each."""
+    counts = np.bincount((mix(elements, seed=6) >> U64(56)).astype(np.int64), minlength=256)
+    return np.packbits(counts & 1).view(np.int64)
+
+
 def _ragged(values: list[np.ndarray]) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum([len(v) for v in values])]).astype(np.int32)
     flat = np.concatenate(values) if values else np.zeros(0, dtype=U64)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.view(np.int64)))
 
 
+SKETCH = ["sketch_0", "sketch_1", "sketch_2", "sketch_3"]
+
+
 def _profiles(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, keys, signed = [], [], []
+            counts, keys, signed, sketches = [], [], [], []
             for _, words in texts_of(batch.column("text")):
                 elements = np.unique(shingles(words, size))
                 counts.append(len(elements))
                 keys.append((mix(elements, seed=4).sum(dtype=U64), mix(elements, seed=5).sum(dtype=U64)))
                 signed.append(signatures(elements, percent))
+                sketches.append(sketch(elements))
+            sketches = np.array(sketches, dtype=np.int64).reshape(-1, 4)
             keys = np.array(keys, dtype=U64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(keys[:, 0]), pa.array(keys[:, 1]),
-                 _ragged(signed)],
-                ["doc_id", "n_shingles", "key_a", "key_b", "signatures"])
+                 _ragged(signed), *(pa.array(np.ascontiguousarray(s)) for s in sketches.T)],
+                ["doc_id", "n_shingles", "key_a", "key_b", "signatures", *SKETCH])
     return run
 
 
@@ -123,29 +137,32 @@ def similarity_components(docs: DataFrame, size: int = 3, percent: int = 90, id_
     texts = identified_text(docs, id_col, text_col)
     profiles = stored(
         map_batches(texts, _profiles(size, percent),
-                    "doc_id long, n_shingles long, key_a long, key_b long, signatures array<long>"), "set-profiles")
+                    "doc_id long, n_shingles long, key_a long, key_b long, signatures array<long>, "
+                    + ", ".join(f"{c} long" for c in SKETCH)), "set-profiles")
     keys = ["key_a", "key_b"]
     equal = stored(
         profiles.filter("n_shingles > 0").groupBy(*keys).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
         .filter("n > 1").drop("n"), "equal-sets")
-    named = stored(profiles.drop("signatures").join(equal, keys, "left")
+    named = stored(profiles.drop("signatures", *SKETCH).join(equal, keys, "left")
                    .select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")), "set-names")
     copies = named.filter("doc_id <> first_id").select("doc_id")
 
     in_bucket = Window.partitionBy("signature").orderBy("doc_id")
     members = stored(
-        profiles.select("doc_id", "signatures").join(copies, "doc_id", "left_anti")
-        .select("doc_id", F.explode("signatures").alias("signature"))
+        profiles.select("doc_id", "n_shingles", *SKETCH, "signatures").join(copies, "doc_id", "left_anti")
+        .select("doc_id", "n_shingles", *SKETCH, F.explode("signatures").alias("signature"))
         .select("*", F.row_number().over(in_bucket).alias("place"), F.lead("doc_id").over(in_bucket).alias("later"))
         .filter("place > 1 or later is not null").drop("later"), "shared-signatures")
     members_texts = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
     sets = stored(map_batches(members_texts, _element_sets(size), "doc_id long, elements array<long>"), "element-sets")
 
+    flipped = " + ".join(f"bit_count({c} ^ first_{c})" for c in SKETCH)
+    may_be_similar = f"({flipped}) * {100 + percent} <= {100 - percent} * (n_shingles + first_n_shingles)"
     links, found, low, high = None, None, 0, 1
     while True:
         first = members.filter(f"place > {low} and place <= {high}").toDF(
             *(f"first_{c}" if c != "signature" else c for c in members.columns))
-        pairs = first.join(members, "signature").filter("place > first_place")
+        pairs = first.join(members, "signature").filter("place > first_place").filter(may_be_similar)
         if found is not None:
             pairs = pairs.filter("component <> first_component")
         pairs = pairs.select(F.col("first_doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import pathlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,13 @@ from pyspark.sql import functions as F
 from epiframe.llm import language
 from epiframe.llm.contamination import benchmark_passages
 from epiframe.llm.exact_duplicates import exact_duplicates, single_spaced
+from epiframe.llm.licences import find_licences, known_licences
+from epiframe.llm.repeated_passages import repeated_passages
+from epiframe.llm.secrets import KINDS, LIVE, find_secrets, joined_spans, with_live_values
 from epiframe.llm.sentencepiece_codec import encode_texts
 from epiframe.llm.set_join import similarity_components
+from epiframe.llm.training_shards import write_shards
+from epiframe.session import shared_dir
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -77,3 +83,42 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         sha256_of_list(F.col("item_ids")).alias("items_sha256"),
         contaminated().alias("contaminated"),
         F.transform("hits", lambda x: F.struct(x["start"], x["end"])).alias("spans"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its candidate credentials and how many of them may be live.
+
+    The source stands for the repository, and the part before a slash for its owner.
+    """
+    docs = table(spark, data_dir, "documents")
+    found = find_secrets(docs, repository=F.col("source"), owner=F.substring_index("source", "/", 1))
+
+    def count(field: str, value: str) -> F.Column:
+        return F.size(F.filter("found", lambda x: x[field] == value)).cast("long")
+
+    return found.select(
+        "doc_id", *(count("kind", kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(joined_spans(F.col("found")), 256).alias("base_sha256"),
+        joined_spans(with_live_values(F.col("found"))).alias("spans"),
+        count("ownership", LIVE).alias("n_live"), count("ownership", "copied").alias("n_copied"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the known licences that it is and those that a line of it names."""
+    return find_licences(table(spark, data_dir, "documents"), known_licences(spark))
+
+
+def documents_with_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that stand, nearly alike, in more than one document."""
+    return repeated_passages(table(spark, data_dir, "documents"))
+
+
+# Byte-level token ids: the bytes of the text, closed by one that UTF-8 never uses.
+END_OF_TEXT, PADDING = 0xFF, 0xFE
+
+
+def shuffled_training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write byte-level token ids of all documents in training order, and tell where each sequence is."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    tokens = table(spark, data_dir, "documents").select("doc_id", F.concat(text, F.lit(bytes([END_OF_TEXT]))).alias("tokens"))
+    return write_shards(tokens, f"{shared_dir(spark)}/corpus/shards-{uuid.uuid4().hex}", padding=bytes([PADDING]))

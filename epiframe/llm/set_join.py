@@ -6,13 +6,14 @@ k differences; within that group, all parts but one are then equal.  A set's sig
 hashes of every choice of all parts but one in every group, so similar sets always share one.
 Sets are compared within bands of nearly equal size: a set signs for its own band and the next.
 
-Each set also has a sketch of 256 parities.  Every element in which two sets differ flips one bit,
-so sets whose sketches differ in more bits than the similarity allows elements can't be similar.
+Each set also has a sketch of parities.  Every element in which two sets differ flips one bit, so
+sets whose sketches differ in more bits than the similarity allows elements can't be similar.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,12 @@ from pyspark.sql import functions as F
 from epiframe.llm.graph import components
 from epiframe.llm.storage import identified_text, map_batches, stored
 from epiframe.llm.word_hashes import U64, mix, shingles, texts_of
+from epiframe.session import lookup_side
+
+
+SKETCH_BITS = 4096
+# Members of a family that are compared in one go.
+BLOCK = 1000
 
 
 @functools.lru_cache(maxsize=4096)
@@ -68,10 +75,10 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found) if found else elements[:0]
 
 
-def sketch(elements: np.ndarray) -> np.ndarray:
-    """Four words whose 256 bits are the parities of the elements that hash to each."""
-    counts = np.bincount((mix(elements, seed=6) >> U64(56)).astype(np.int64), minlength=256)
-    return np.packbits(counts & 1).view(np.int64)
+def sketch(elements: np.ndarray) -> bytes:
+    """The parity of the number of elements that hash to each of SKETCH_BITS places."""
+    places = mix(elements, seed=6) & U64(SKETCH_BITS - 1)
+    return np.packbits(np.bincount(places.astype(np.int64), minlength=SKETCH_BITS) & 1).tobytes()
 
 
 def _ragged(values: list[np.ndarray]) -> pa.Array:
@@ -80,9 +87,6 @@ def _ragged(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.view(np.int64)))
 
 
-SKETCH = ["sketch_0", "sketch_1", "sketch_2", "sketch_3"]
-
-
 def _profiles(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,12 +97,11 @@ def _profiles(size: int, percent: int):
                 keys.append((mix(elements, seed=4).sum(dtype=U64), mix(elements, seed=5).sum(dtype=U64)))
                 signed.append(signatures(elements, percent))
                 sketches.append(sketch(elements))
-            sketches = np.array(sketches, dtype=np.int64).reshape(-1, 4)
             keys = np.array(keys, dtype=U64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(keys[:, 0]), pa.array(keys[:, 1]),
-                 _ragged(signed), *(pa.array(np.ascontiguousarray(s)) for s in sketches.T)],
-                ["doc_id", "n_shingles", "key_a", "key_b", "signatures", *SKETCH])
+                 _ragged(signed), pa.array(sketches, pa.binary())],
+                ["doc_id", "n_shingles", "key_a", "key_b", "signatures", "sketch"])
     return run
 
 
@@ -110,12 +113,68 @@ def _element_sets(size: int):
     return run
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose element sets reach the similarity."""
+def _alike_sketches(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=U64).reshape(len(batch), -1) for c in ("sketch_a", "sketch_b"))
+            differing = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+            near = differing * (100 + percent) <= (100 - percent) * batch.column("sizes").to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array(near))
+    return run
+
+
+def _near(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) whose sketches allow the similarity."""
+    sketches = profiles.select("doc_id", "n_shingles", "sketch")
+    a, b = sketches.toDF("a", "size_a", "sketch_a"), sketches.toDF("b", "size_b", "sketch_b")
+    both = pairs.join(a, "a").join(b, "b").select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"), "sketch_a", "sketch_b")
+    return map_batches(both, _alike_sketches(percent), "a long, b long")
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) whose element sets reach the similarity; only their texts are read."""
+    pairs = stored(pairs, "near-sets")
+    ids = lookup_side(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    sets = stored(map_batches(texts.join(ids, "doc_id", "left_semi"), _element_sets(size), "doc_id long, elements array<long>"),
+                  "element-sets")
     a, b = sets.toDF("a", "in_a"), sets.toDF("b", "in_b")
     both = F.size(F.array_intersect("in_a", "in_b"))
     either = F.size("in_a") + F.size("in_b") - both
-    return pairs.join(a, "a").join(b, "b").filter(100 * both >= percent * either).select("a", "b")
+    return stored(pairs.join(a, "a").join(b, "b").filter(100 * both >= percent * either).select("a", "b"), "similar-sets")
+
+
+def _near_pairs(percent: int):
+    """Pairs of different components whose sketches allow the similarity, among the rows of each group."""
+    def within(group: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        ids, component, own, sizes = (group.column(c).to_numpy() for c in ("doc_id", "component", "own", "n_shingles"))
+        one_block = group.column("i")[0] == group.column("j")[0]
+        if (component == component[0]).all():
+            return
+        sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), dtype=U64).reshape(len(ids), -1)
+        for k in range(len(ids) - 1):
+            rest = np.flatnonzero((component[k + 1:] != component[k]) & (one_block | (own[k + 1:] != own[k]))) + k + 1
+            differing = np.bitwise_count(sketches[rest] ^ sketches[k]).sum(axis=1, dtype=np.int64)
+            near = rest[differing * (100 + percent) <= (100 - percent) * (sizes[rest] + sizes[k])]
+            if len(near):
+                yield np.minimum(ids[near], ids[k]), np.maximum(ids[near], ids[k])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_group: list[pa.RecordBatch] = []
+        for batch in itertools.chain(batches, [None]):
+            rows = pa.Table.from_batches([*open_group, *([batch] if batch else [])]) if open_group or batch else None
+            if rows is None or not len(rows):
+                continue
+            keys = np.stack([rows.column(c).to_numpy() for c in ("centre", "i", "j")])
+            borders = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist(), len(rows)]
+            # The last group may go on in the next batch.
+            complete = borders if batch is None else borders[:-1]
+            found = [pair for a, b in itertools.pairwise(complete) for pair in within(rows.slice(a, b - a))]
+            open_group = rows.slice(complete[-1]).to_batches()
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ends)) for ends in zip(*found)], ["a", "b"])
+    return run
 
 
 def similarity_components(docs: DataFrame, size: int = 3, percent: int = 90, id_col: str = "doc_id",
@@ -126,10 +185,11 @@ def similarity_components(docs: DataFrame, size: int = 3, percent: int = 90, id_
     union.  Words are runs without white space, A-Z in lower case.  A text with fewer words than
     ``size`` has one shingle, all of it; a null or empty text has none and links with nothing.
 
-    Equal sets are joined first and take part once.  Of the others, sets that share a signature
-    are compared exactly: all members of such a bucket with its first member, then, while a bucket
-    still holds members of different components, with the next ones, four times as many each time.
-    So no link between components is lost, and copies of one text never meet pairwise.
+    Equal sets are joined first and take part once.  Of the others, all sets with a common signature
+    are compared with the one of them that shares the most signatures; these make a family.  Where a
+    family still holds different components, its members are compared with each other, block by block.
+    Sketches rule out most pairs and the sets themselves decide the rest, so no link between components
+    is lost.
 
     Returns one row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id
     reached, its own included).  An empty table gives an empty result.
@@ -138,45 +198,40 @@ def similarity_components(docs: DataFrame, size: int = 3, percent: int = 90, id_
     profiles = stored(
         map_batches(texts, _profiles(size, percent),
                     "doc_id long, n_shingles long, key_a long, key_b long, signatures array<long>, "
-                    + ", ".join(f"{c} long" for c in SKETCH)), "set-profiles")
+                    "sketch binary"), "set-profiles")
     keys = ["key_a", "key_b"]
     equal = stored(
         profiles.filter("n_shingles > 0").groupBy(*keys).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
         .filter("n > 1").drop("n"), "equal-sets")
-    named = stored(profiles.drop("signatures", *SKETCH).join(equal, keys, "left")
+    named = stored(profiles.drop("signatures", "sketch").join(equal, keys, "left")
                    .select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")), "set-names")
     copies = named.filter("doc_id <> first_id").select("doc_id")
 
-    in_bucket = Window.partitionBy("signature").orderBy("doc_id")
     members = stored(
-        profiles.select("doc_id", "n_shingles", *SKETCH, "signatures").join(copies, "doc_id", "left_anti")
-        .select("doc_id", "n_shingles", *SKETCH, F.explode("signatures").alias("signature"))
-        .select("*", F.row_number().over(in_bucket).alias("place"), F.lead("doc_id").over(in_bucket).alias("later"))
-        .filter("place > 1 or later is not null").drop("later"), "shared-signatures")
-    members_texts = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = stored(map_batches(members_texts, _element_sets(size), "doc_id long, elements array<long>"), "element-sets")
-
-    flipped = " + ".join(f"bit_count({c} ^ first_{c})" for c in SKETCH)
-    may_be_similar = f"({flipped}) * {100 + percent} <= {100 - percent} * (n_shingles + first_n_shingles)"
-    links, found, low, high = None, None, 0, 1
-    while True:
-        first = members.filter(f"place > {low} and place <= {high}").toDF(
-            *(f"first_{c}" if c != "signature" else c for c in members.columns))
-        pairs = first.join(members, "signature").filter("place > first_place").filter(may_be_similar)
-        if found is not None:
-            pairs = pairs.filter("component <> first_component")
-        pairs = pairs.select(F.col("first_doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
-        new = _similar(pairs, sets, percent)
-        links = stored(new if links is None else links.union(new), "similar-sets")
-        found = stored(components(links), "set-components")
-        members = members.drop("component").join(found.toDF("doc_id", "component"), "doc_id", "left").withColumn(
-            "component", F.coalesce("component", "doc_id"))
-        mixed = members.groupBy("signature").agg(
-            F.min("component").alias("least"), F.max("component").alias("most"), F.max("place").alias("last"))
-        mixed = mixed.filter(f"least < most and last > {high + 1}").select("signature")
-        members = stored(members.join(mixed, "signature", "left_semi"), "open-signatures")
-        if members.isEmpty():
-            break
-        low, high = high, high * 4
+        profiles.select("doc_id", "signatures").join(copies, "doc_id", "left_anti")
+        .select("doc_id", F.explode("signatures").alias("signature"))
+        .withColumn("n", F.count("*").over(Window.partitionBy("signature"))).filter("n > 1"), "shared-signatures")
+    weights = members.groupBy("doc_id").agg(F.sum("n").alias("weight"))
+    centres = members.join(weights, "doc_id").groupBy("signature").agg(
+        F.max(F.struct("weight", (-F.col("doc_id")).alias("minus_id"))).alias("top"))
+    families = stored(members.join(centres, "signature").select((-F.col("top.minus_id")).alias("centre"), "doc_id").distinct(),
+                      "set-families")
+    spokes = families.filter("centre <> doc_id").select(F.least("centre", "doc_id").alias("a"), F.greatest("centre", "doc_id").alias("b"))
+    links = _similar(_near(spokes.distinct(), profiles, percent), texts, size, percent)
+    found = components(links)
+    families = stored(families.join(found.toDF("doc_id", "component"), "doc_id", "left")
+                      .withColumn("component", F.coalesce("component", "doc_id")), "family-components")
+    blocks = families.groupBy("centre").agg(
+        F.ceil(F.count("*") / BLOCK).alias("blocks"), F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    groups = (families.join(blocks.select("centre", "blocks"), "centre").withColumn("own", own)
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+              .join(profiles.select("doc_id", "n_shingles", "sketch"), "doc_id")
+              .select("centre", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "doc_id",
+                      "component", "n_shingles", "sketch"))
+    near = map_batches(groups.repartition("centre", "i", "j").sortWithinPartitions("centre", "i", "j"), _near_pairs(percent),
+                       "a long, b long")
+    more = _similar(near.distinct(), texts, size, percent)
+    found = components(links.union(more))
     return (named.join(found.toDF("first_id", "component"), "first_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id")))

@@ -29,6 +29,8 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 UNIGRAM, BPE = 1, 2
 # Texts of each task that are also encoded by the sentencepiece library.
 PARITY_TEXTS = 20
+# Text encoded at once; the words of a slice take many times its size.
+SLICE_BYTES = 1 << 20
 
 
 def _merges(pieces, ids: dict[str, int]) -> list[tuple[str, str]]:
@@ -158,7 +160,7 @@ def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec, unchecked = _codec(model, threads), PARITY_TEXTS
         for batch in batches:
-            for first, part in slices(batch.column("text")):
+            for first, part in slices(batch.column("text"), SLICE_BYTES):
                 texts = [t or "" for t in part.to_pylist()]
                 ids, begins = codec.encode(texts)
                 if unchecked:

@@ -125,12 +125,12 @@ def reporting_gap(wide: DataFrame, breakdown: str = "age") -> DataFrame:
     )
 
 
-# The oldest single year of age counted: open bands ("80+") and older single years end here.
+# The oldest single year of age counted; open bands ("80+") end here.
 AGE_TOP = 100
 
 
 def age_band_bounds(label: Column) -> tuple[Column, Column]:
-    """First and last year of age an age label covers, both at most ``AGE_TOP``; NULLs for other labels.
+    """First and last year from 0 to ``AGE_TOP`` that an age label covers; NULLs for a label that covers none.
 
     A label is a range (``15-19``), an open band (``80+``) or a single year
     (``87``), each number of one to three digits.  A reversed range and any other
@@ -145,9 +145,8 @@ def age_band_bounds(label: Column) -> tuple[Column, Column]:
         .when(open_top, F.greatest(first, F.lit(AGE_TOP)))
         .when(single, first)
     )
-    valid = first <= last
-    top = F.lit(AGE_TOP)
-    return F.when(valid, F.least(first, top)), F.when(valid, F.least(last, top))
+    valid = (first <= last) & (first <= AGE_TOP)
+    return F.when(valid, first), F.when(valid, F.least(last, F.lit(AGE_TOP)))
 
 
 def age_band_coverage(wide: DataFrame) -> DataFrame:
@@ -156,7 +155,7 @@ def age_band_coverage(wide: DataFrame) -> DataFrame:
     ``years_covered`` counts the single years that some age label covers and
     ``overlapping_years`` those covered by two or more different labels, whose
     cases the age breakdown then adds twice; ``complete`` is true when every year
-    is covered.  ``unparsed_rows`` are age rows whose label names no range.  So a
+    is covered.  ``unparsed_rows`` are age rows whose label covers none of these years.  So a
     reporting gap can be read against a complete, partial or overlapping breakdown.
 
     One scan, one partial aggregation and one window: the rows are reduced to
@@ -179,7 +178,7 @@ def age_band_coverage(wide: DataFrame) -> DataFrame:
     def edge(pos: Column, delta: int, rows: Column) -> Column:
         return F.struct(pos.alias("pos"), F.lit(delta).alias("delta"), rows.alias("rows"))
 
-    # A label naming no range gives one edge with no year and no effect on coverage; it carries its rows.
+    # A label covering no year gives one edge with no year and no effect on coverage; it carries its rows.
     no_rows = F.lit(None).cast("long")
     edges = labels.select(
         *week,

@@ -14,6 +14,7 @@ import hashlib
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from epiframe.operators import clean as cleaning
 from epiframe.operators import metrics, quality, series, star
 from epiframe.schema import FACT_COLUMNS, WIDE_COLUMNS
-from epiframe.session import spread, work_dir
+from epiframe.session import work_dir
 from epiframe.sources.extract import read_extract, read_lookup
 from epiframe.sources.tables import StageStore, write_table
 
@@ -77,31 +78,48 @@ class Star:
 
 @dataclass
 class Pipeline:
-    """One extract (``data_dir`` holding the extract and its two lookup tables) and its stored outputs."""
+    """One extract (``data_dir`` holding the extract and its two lookup tables) and its stored outputs.
+
+    The extract is ``weekly_reports.parquet`` unless ``extract`` names another path, read as
+    ``extract_format`` (``parquet`` or ``csv``).
+    """
 
     spark: SparkSession
     data_dir: str
     root: str | None = None
     age_variant: str = "as_written"
+    extract: str | None = None
+    extract_format: str = "parquet"
+    _dims: star.Dimensions | None = field(default=None, repr=False)
     _star: Star | None = field(default=None, repr=False)
     _store: StageStore | None = field(default=None, repr=False)
 
     def _path(self, name: str) -> str:
         return f"{self.data_dir.rstrip('/')}/{name}.parquet"
 
+    @property
+    def extract_path(self) -> str:
+        return self.extract or self._path(EXTRACT)
+
+    def notice_changes(self) -> None:
+        """Take the inputs as they are now; tables stored from other files are no longer used."""
+        root = self.root or work_dir(self.spark, self.data_dir)
+        inputs = [self.extract_path, self._path(NAME_FIXES), self._path(AGE_FIXES)]
+        fingerprint = f"{input_fingerprint(self.spark, inputs)}-{self.age_variant}"
+        store = StageStore(self.spark, root, hashlib.sha256(fingerprint.encode()).hexdigest())
+        if self._store is None or store.fingerprint != self._store.fingerprint:
+            self._store, self._dims, self._star = store, None, None
+
     @property
     def store(self) -> StageStore:
         if self._store is None:
-            root = self.root or work_dir(self.spark, self.data_dir)
-            inputs = [self._path(n) for n in (EXTRACT, NAME_FIXES, AGE_FIXES)]
-            fingerprint = f"{input_fingerprint(self.spark, inputs)}-{self.age_variant}"
-            self._store = StageStore(self.spark, root, hashlib.sha256(fingerprint.encode()).hexdigest())
+            self.notice_changes()
         return self._store
 
     # Lazy inputs ---------------------------------------------------------
     def raw(self) -> DataFrame:
         """Raw rows read straight from the extract (not stored)."""
-        return read_extract(self.spark, self._path(EXTRACT))
+        return read_extract(self.spark, self.extract_path, fmt=self.extract_format)
 
     def name_fixes(self) -> DataFrame:
         return read_lookup(self.spark, self._path(NAME_FIXES))
@@ -117,15 +135,15 @@ class Pipeline:
     # Stored stages -------------------------------------------------------
     def ingest(self) -> DataFrame:
         """Store the raw table."""
-        return self.store.store("raw", spread(self.raw()))
+        return self.store.store("raw", self.raw())
 
     def clean_snapshot(self) -> DataFrame:
         """Store the cleaned table, derived from the stored raw table (which stays unchanged)."""
         return self.store.store("cleaned", self.cleaned(self.ingest()))
 
-    def star(self) -> Star:
-        """Build (or reuse) the stored dimensions, fact and wide rows, read back from storage."""
-        if self._star is None:
+    def dimensions(self) -> star.Dimensions:
+        """Build (or reuse) the stored dimensions."""
+        if self._dims is None:
             cleaned = self.clean_snapshot()
             builders = [star.dim_country, star.dim_date, star.dim_age, star.dim_sex]
             stored = run_concurrently({
@@ -134,14 +152,20 @@ class Pipeline:
             })
             tables = list(stored.values())
             sizes = {name: df.count() for name, df in zip(["country", "date", "age", "sex"], tables)}
-            dims = star.Dimensions(*tables, sizes=sizes)
+            self._dims = star.Dimensions(*tables, sizes=sizes)
+        return self._dims
+
+    def star(self) -> Star:
+        """Build (or reuse) the stored dimensions, fact and wide rows, read back from storage."""
+        if self._star is None:
+            cleaned, dims = self.clean_snapshot(), self.dimensions()
             # Partitioned by sex so that slice filters prune files through the broadcast sex dimension.
             fact = self.store.store("fact", star.fact_load(cleaned, dims), partition_by=["sex_key"])
             fact = fact.select(*FACT_COLUMNS)
             # The wide rows feed every analysis; storing them once (partitioned by SEX, which
             # every slice filters on) spares each analysis the four dimension joins.
             wide = self.store.store("wide", star.analysis_base(fact, dims), partition_by=["SEX"])
-            self._star = Star(dims, fact, wide.select(*WIDE_COLUMNS), sizes)
+            self._star = Star(dims, fact, wide.select(*WIDE_COLUMNS), dims.sizes)
         return self._star
 
     def wide(self) -> DataFrame:
@@ -225,6 +249,7 @@ class Pipeline:
 
     def refresh(self, export_dir: str | None = None) -> DataFrame:
         """Run every stage in order; each starts only after the previous one has written its output."""
+        self.notice_changes()
         self.ingest()
         self.clean_snapshot()
         self.star()
@@ -232,12 +257,12 @@ class Pipeline:
         return self.export_reports(export_dir)
 
 
-_PIPELINES: dict[tuple[str, str, str], Pipeline] = {}
+_PIPELINES: WeakKeyDictionary[SparkSession, dict[tuple[str, str], Pipeline]] = WeakKeyDictionary()
 
 
 def pipeline_for(spark: SparkSession, data_dir: str, age_variant: str = "as_written") -> Pipeline:
-    """The session's pipeline for ``data_dir``, so several analyses share one stored star."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), age_variant)
-    if key not in _PIPELINES:
-        _PIPELINES[key] = Pipeline(spark, data_dir, age_variant=age_variant)
-    return _PIPELINES[key]
+    """The session's pipeline for ``data_dir``, so several analyses share one stored star while the inputs stay as they are."""
+    pipelines = _PIPELINES.setdefault(spark, {})
+    pipeline = pipelines.setdefault((data_dir.rstrip("/"), age_variant), Pipeline(spark, data_dir, age_variant=age_variant))
+    pipeline.notice_changes()
+    return pipeline

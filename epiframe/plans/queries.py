@@ -116,7 +116,7 @@ def dim_sex(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def natural_key_ambiguity(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _p(spark, data_dir)
-    return star.natural_key_ambiguity(p.clean_snapshot(), p.star().dims)
+    return star.natural_key_ambiguity(p.clean_snapshot(), p.dimensions())
 
 
 def fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,8 +126,7 @@ def fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_load_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact load that refuses ambiguous natural keys; raises before writing anything."""
     p = _p(spark, data_dir)
-    s = p.star()
-    fact = star.fact_load(p.clean_snapshot(), s.dims, strict=True)
+    fact = star.fact_load(p.clean_snapshot(), p.dimensions(), strict=True)
     return p.store.store("fact_strict", fact, partition_by=["sex_key"]).select(*fact.columns)
 
 

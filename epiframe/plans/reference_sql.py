@@ -357,10 +357,10 @@ AGE_BAND_COVERAGE = _with(
     f"bounds AS (SELECT {_WEEK}, AGEGROUP, n, coalesce(span_lo, open_lo, one) AS lo, "
     "coalesce(span_hi, CASE WHEN open_lo IS NOT NULL THEN greatest(open_lo, 100) END, one) AS hi FROM parsed), "
     f"per_label AS (SELECT {_WEEK}, CAST(sum(n) AS BIGINT) AS age_rows, CAST(count(*) AS BIGINT) AS age_labels, "
-    "CAST(coalesce(sum(n) FILTER (WHERE lo IS NULL OR lo > hi), 0) AS BIGINT) AS unparsed_rows "
+    "CAST(coalesce(sum(n) FILTER (WHERE lo IS NULL OR lo > hi OR lo > 100), 0) AS BIGINT) AS unparsed_rows "
     f"FROM bounds GROUP BY {_WEEK}), "
     f"covered AS (SELECT {_WEEK}, y, count(*) AS k FROM (SELECT {_WEEK}, "
-    "unnest(generate_series(least(lo, 100), least(hi, 100))) AS y FROM bounds WHERE lo <= hi) "
+    "unnest(generate_series(lo, least(hi, 100))) AS y FROM bounds WHERE lo <= hi AND lo <= 100) "
     f"GROUP BY {_WEEK}, y), "
     f"per_year AS (SELECT {_WEEK}, count(*) AS years, count(*) FILTER (WHERE k > 1) AS overlaps FROM covered "
     f"GROUP BY {_WEEK}) "

@@ -45,13 +45,15 @@ def code_version() -> str:
 
 
 def work_dir(spark: SparkSession, data_dir: str, purpose: str = "star") -> str:
-    """A stable folder for the intermediate tables derived from ``data_dir`` by this code version.
+    """A stable folder for the intermediate tables derived from ``data_dir``.
 
     The same input and code always map to the same folder, so a restarted job
-    finds the stages (and stream checkpoints) an earlier attempt completed.
+    finds the stages an earlier attempt completed.  Streams keep their folder
+    when the code changes, and so resume where they stopped.
     """
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/epiframe/{purpose}-{digest}-{code_version()}"
+    folder = f"{shared_dir(spark)}/epiframe/{purpose}-{digest}"
+    return folder if purpose == "stream" else f"{folder}-{code_version()}"
 
 
 def bounded_rows(df: DataFrame, max_rows: int) -> int | None:
@@ -71,15 +73,3 @@ def lookup_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     free to re-plan it), so correctness never depends on the broadcast.
     """
     return F.broadcast(df) if bounded_rows(df, max_rows) is not None else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over the cluster when it arrives in fewer partitions than there are cores.
-
-    A large extract comes in many file splits and is left alone; a small file
-    with few row groups would otherwise keep every later stage at a handful of
-    tasks.  The round-robin repartition happens once, before the raw table is
-    stored.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

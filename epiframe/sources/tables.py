@@ -10,11 +10,14 @@ and a restarted pipeline never doubles rows.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -38,8 +41,8 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 class StageStore:
     """Tables of one pipeline under ``root``: write-once attempts plus completion markers.
 
-    Markers live at ``_done/<table>/<fingerprint>/<attempt>``; finding one is a
-    file listing on the driver and runs no job.
+    Markers live at ``_done/<table>/<fingerprint>/<attempt>`` and hold the
+    attempt's name and schema.
     """
 
     def __init__(self, spark: SparkSession, root: str, fingerprint: str):
@@ -56,14 +59,21 @@ class StageStore:
     def _attempt_path(self, name: str, attempt: str) -> str:
         return f"{self.root}/tables/{self._key(name)}/{self.fingerprint[:16]}-{attempt}"
 
-    def completed_attempt(self, name: str) -> str | None:
+    def _completed(self, name: str) -> Row | None:
+        """The marker of a completed attempt: its name and the schema that it was written with."""
         try:
-            files = self.spark.read.schema("attempt string").json(f"{self._markers(name)}/*").inputFiles()
+            markers = self.spark.read.schema("attempt string, schema string").json(f"{self._markers(name)}/*")
+            return markers.orderBy("attempt").first()
         except AnalysisException:
             return None
-        prefix = self._markers(name) + "/"
-        attempts = sorted({f.split(prefix, 1)[1].split("/", 1)[0] for f in files if prefix in f})
-        return attempts[0] if attempts else None
+
+    def completed_attempt(self, name: str) -> str | None:
+        marker = self._completed(name)
+        return marker["attempt"] if marker else None
+
+    def _read(self, name: str, attempt: str, schema: StructType) -> DataFrame:
+        """The table as it was written: an empty one has its columns, and partition columns keep their types."""
+        return self.spark.read.schema(schema).parquet(self._attempt_path(name, attempt)).select(*schema.names)
 
     def is_complete(self, name: str) -> bool:
         return self.completed_attempt(name) is not None
@@ -75,8 +85,7 @@ class StageStore:
         ``df`` may be a function building the DataFrame, so that work done while
         building it (such as a checkpoint) is skipped when the stage is complete.
         """
-        attempt = self.completed_attempt(name)
-        if attempt is None:
+        if self._completed(name) is None:
             if callable(df):
                 df = df()
             attempt = uuid.uuid4().hex[:12]
@@ -84,15 +93,15 @@ class StageStore:
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(self._attempt_path(name, attempt))
-            self.spark.range(1).selectExpr("true AS done").write.mode("errorifexists").json(
+            self.spark.range(1).select(F.lit(attempt).alias("attempt"), F.lit(df.schema.json()).alias("schema")).write.mode("errorifexists").json(
                 f"{self._markers(name)}/{attempt}")
-        return read_table(self.spark, self._attempt_path(name, attempt))
+        return self.load(name)
 
     def load(self, name: str) -> DataFrame:
-        attempt = self.completed_attempt(name)
-        if attempt is None:
+        marker = self._completed(name)
+        if marker is None:
             raise FileNotFoundError(f"stage '{name}' has not completed under {self.root}")
-        return read_table(self.spark, self._attempt_path(name, attempt))
+        return self._read(name, marker["attempt"], StructType.fromJson(json.loads(marker["schema"])))
 
     def folder(self, name: str) -> str:
         """A folder of this pipeline's own for outputs written outside the stage tables."""

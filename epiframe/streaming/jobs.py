@@ -8,10 +8,9 @@ stopped and restarted stream resumes after the last committed batch, so no row
 is lost or written twice.  No watermark is set and nothing is dropped for
 arriving late: a row reported weeks after later weeks lands in its own week.
 
-The weekly figures are served from what has arrived.  The stream keeps only the
-reported-total rows, already typed for the fact load, and the serving query
-adds them up per country code and week and attaches names, regions and ISO
-weeks from the dimensions of the streamed cleaned rows.  So the result always
+The weekly figures are served from what has arrived: the query adds up the
+reported totals of the streamed cleaned rows per country code and week and
+attaches names, regions and ISO weeks from the same rows.  So the result always
 reflects every committed row, and a late row changes its week and every
 running total after it.
 """
@@ -21,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.functions.conversion import lenient_int, strict_date
+from epiframe.functions.conversion import lenient_int, strict_date, strict_int
 from epiframe.operators import clean as cleaning
 from epiframe.operators import series
 from epiframe.operators.star import typed_week
@@ -32,13 +31,12 @@ from epiframe.sources.extract import read_lookup, to_raw
 EXTRACT_FILES = "weekly_reports*.parquet"
 
 
-def extract_stream(spark: SparkSession, folder: str, files: str = EXTRACT_FILES, files_per_batch: int = 1) -> DataFrame:
-    """The extract's Parquet files in ``folder`` as a stream of raw rows, one file per micro-batch."""
+def extract_stream(spark: SparkSession, folder: str, files: str = EXTRACT_FILES) -> DataFrame:
+    """The extract's Parquet files in ``folder`` as a stream of raw rows."""
     schema = spark.read.option("pathGlobFilter", files).parquet(folder).schema
     stream = (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", files)
-        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(folder)
     )
     return to_raw(stream)
@@ -83,8 +81,7 @@ class StreamTables:
 
     The extract's files are those matching ``files`` in ``source`` (by default the
     ``weekly_reports*.parquet`` files beside the lookup tables in ``data_dir``);
-    an extract delivered as a folder of part files is read with
-    ``source=<that folder>, files="*.parquet"``.
+    where ``weekly_reports.parquet`` is a folder, its part files are streamed.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None, source: str | None = None,
@@ -92,6 +89,9 @@ class StreamTables:
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.root = (root or work_dir(spark, data_dir, "stream")).rstrip("/")
+        if source is None and any("weekly_reports.parquet/" in f for f in spark.read.parquet(
+                f"{self.data_dir}/{EXTRACT_FILES}").inputFiles()):
+            source, files = f"{self.data_dir}/weekly_reports.parquet", "*.parquet"
         self.source = source
         self.files = files
 
@@ -103,14 +103,8 @@ class StreamTables:
         append_once(self._cleaned_stream(), f"{self.root}/cleaned", f"{self.root}/_checkpoints/cleaned")
         return self.spark.read.parquet(f"{self.root}/cleaned").select(*RAW_COLUMNS)
 
-    def topline(self) -> DataFrame:
-        """Run the stream of typed reported-total rows; return them as committed so far."""
-        rows = topline_rows(self._cleaned_stream())
-        append_once(rows, f"{self.root}/topline", f"{self.root}/_checkpoints/topline")
-        return self.spark.read.parquet(f"{self.root}/topline")
 
-
-def weekly_from_arrivals(topline: DataFrame, cleaned: DataFrame) -> DataFrame:
+def weekly_from_arrivals(cleaned: DataFrame) -> DataFrame:
     """Weekly cases and deaths per country from the arrived rows, as the batch weekly trend defines them.
 
     The arrived rows are summed per (code, week start, case value) first; the
@@ -119,7 +113,7 @@ def weekly_from_arrivals(topline: DataFrame, cleaned: DataFrame) -> DataFrame:
     ISO labels) and repeated once per dimension row of the total sentinel, as
     the fact load would.
     """
-    partial = topline.groupBy("COUNTRY_CODE", "ISO_START_DATE", "DAILY_CASES").agg(
+    partial = topline_rows(cleaned).groupBy("COUNTRY_CODE", "ISO_START_DATE", "DAILY_CASES").agg(
         F.sum("DAILY_CASES").alias("_cases"), F.sum("DAILY_CASES_DEATHS").alias("_deaths")
     )
     countries = cleaned.where(F.col("COUNTRY_CODE").isNotNull()).select(
@@ -129,8 +123,11 @@ def weekly_from_arrivals(topline: DataFrame, cleaned: DataFrame) -> DataFrame:
     ).distinct()
     # Dimension rows of the total sentinel: distinct age codes under 'All' (a NULL code is a
     # value of its own) times whether the sex 'All' occurs.  One small aggregate, one row.
-    sentinel = cleaned.where((F.col("AGEGROUP") == TOTAL) | (F.col("SEX") == TOTAL)).agg(
-        F.count_distinct(F.when(F.col("AGEGROUP") == TOTAL, lenient_int(F.col("AGEGROUP_NUM")))).alias("codes"),
+    # Every code is converted, so that a malformed one stops this job as it stops the load.
+    code = strict_int(F.col("AGEGROUP_NUM"), "AGEGROUP_NUM")
+    sentinel = cleaned.agg(
+        F.max(code).alias("highest_code"),
+        F.count_distinct(F.when(F.col("AGEGROUP") == TOTAL, code)).alias("codes"),
         F.max(F.when(F.col("AGEGROUP") == TOTAL, F.col("AGEGROUP_NUM").isNull().cast("int"))).alias("null_code"),
         F.max((F.col("SEX") == TOTAL).cast("int")).alias("sex_total"),
     ).first()
@@ -154,9 +151,7 @@ def extract_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly cases and deaths per country, kept up to date from the streamed extract."""
-    tables = StreamTables(spark, data_dir)
-    cleaned = tables.ingest()
-    return weekly_from_arrivals(tables.topline(), cleaned)
+    return weekly_from_arrivals(StreamTables(spark, data_dir).ingest())
 
 
 def cumulative_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:

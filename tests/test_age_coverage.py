@@ -22,9 +22,7 @@ def python_bounds(label):
         lo = hi = int(label)
     else:
         return None
-    if lo > hi:
-        return None
-    return range(min(lo, AGE_TOP), min(hi, AGE_TOP) + 1)
+    return range(lo, min(hi, AGE_TOP) + 1) or None
 
 
 def wide_rows(spark, rows):
@@ -53,6 +51,8 @@ def test_coverage_matches_brute_force(spark):
         # Several edges on one year: one range under two spellings, a band ending where another starts.
         ("D", 5, "5-9", "All"), ("D", 5, "05-09", "All"), ("D", 5, "9-9", "All"), ("D", 5, "10-12", "All"),
         ("D", 5, "0-4", "All"), ("D", 5, "3", "All"),
+        # No label covers year 100.
+        ("E", 6, "0-99", "All"), ("E", 6, "101+", "All"),
     ]
     got = {(r["COUNTRY_NAME"], r["ISO_WEEK"]): r for r in age_band_coverage(wide_rows(spark, rows)).collect()}
 
@@ -81,4 +81,5 @@ def test_coverage_matches_brute_force(spark):
     assert got[("A", 1)]["overlapping_years"] == 10
     assert got[(None, 3)]["complete"] and got[("C", 4)]["complete"]
     assert got[("D", 5)]["years_covered"] == 13 and got[("D", 5)]["overlapping_years"] == 6
-    assert got[("A", 2)]["years_covered"] == 2  # 87 and the open band clamped to the top year
+    assert got[("A", 2)]["years_covered"] == 1
+    assert got[("E", 6)]["years_covered"] == 100 and not got[("E", 6)]["complete"]

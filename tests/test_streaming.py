@@ -40,13 +40,13 @@ def test_late_row_updates_its_week_and_restart_is_exactly_once(spark):
         row(name="Alpha (Old Form)", date="2021-01-18", week="3", cases="5"),
     ])
     t = StreamTables(spark, folder, root)
-    assert weeks(weekly_from_arrivals(t.topline(), t.ingest())) == [(1, 10), (2, 20), (3, 5)]
+    assert weeks(weekly_from_arrivals(t.ingest())) == [(1, 10), (2, 20), (3, 5)]
 
     # A resubmitted total for week 1 arrives after week 3.
     write_file(f"{folder}/weekly_reports_2.parquet", [row(date="2021-01-04", week="1", cases="7")])
     t = StreamTables(spark, folder, root)
     cleaned = t.ingest()
-    weekly = weekly_from_arrivals(t.topline(), cleaned)
+    weekly = weekly_from_arrivals(cleaned)
     assert weeks(weekly) == [(1, 7), (1, 10), (2, 20), (3, 5)]
     running = series.cumulative_totals(weekly).orderBy("ISO_START_DATE", "weekly_cases")
     assert [r["cumulative_cases"] for r in running.collect()] == [7, 17, 37, 42]

@@ -19,7 +19,7 @@ FEATURES = 1 << 16
 SMOOTHING = 0.5
 # One row of the model takes FEATURES floats, so this many languages take 256 MB.
 MOST_LANGUAGES = 1000
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)

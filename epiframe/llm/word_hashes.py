@@ -13,7 +13,7 @@ import pyarrow as pa
 
 U64 = np.uint64
 # Bytes hashed at once; a longer word makes its own block longer.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 
 WHITE_SPACE = np.zeros(256, dtype=bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -103,7 +103,7 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     return mix(total, seed=1)
 
 
-def slices(column: pa.Array, most_bytes: int = 1 << 23) -> Iterator[tuple[int, pa.Array]]:
+def slices(column: pa.Array, most_bytes: int = 1 << 21) -> Iterator[tuple[int, pa.Array]]:
     """Consecutive parts of a string column of about ``most_bytes`` each (one row at least), with their first row."""
     sizes = np.diff(text_bytes(column)[1])
     start, total = 0, 0

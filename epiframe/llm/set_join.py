@@ -27,7 +27,9 @@ from epiframe.llm.word_hashes import U64, mix, shingles, texts_of
 from epiframe.session import lookup_side
 
 
-SKETCH_BITS = 4096
+# With this many groups of parts, a pair at the similarity bound has about 20 equal parts.  Parts without any element,
+# which unrelated sets share too, then needn't sign: the chance that a pair has no other equal part is below 1e-10.
+MANY_GROUPS = 30
 # Members of a family that are compared in one go.
 BLOCK = 1000
 
@@ -52,7 +54,7 @@ def band_parts(number: int, high: int, percent: int) -> tuple[int, np.ndarray, n
         return None
     groups = differences // 2 + 1
     # More parts make a signature cover more of a set.  Small sets need that, and have few groups to pay for.
-    parts = 4 if differences == 1 else 3 if differences <= 8 else 2
+    parts = 4 if differences == 1 else 3 if groups < MANY_GROUPS else 2
     n = groups * parts
     borders = np.array([(i * 2**64 + n - 1) // n for i in range(n)], dtype=U64)
     return parts, borders, mix(np.arange(n, dtype=U64) + U64(number << 32), seed=3)
@@ -69,16 +71,29 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
         if (cut := band_parts(band, top, percent)) is None:
             continue
         parts, borders, salts = cut
-        at = sums[np.append(np.searchsorted(elements, borders), len(elements))]
-        part = (at[1:] - at[:-1]).reshape(-1, parts)
-        found.append(mix((part.sum(axis=1, dtype=U64)[:, None] - part).ravel() ^ salts))
+        at = np.append(np.searchsorted(elements, borders), len(elements))
+        part, filled = np.diff(sums[at]).reshape(-1, parts), np.diff(at).reshape(-1, parts)
+        signs = mix((part.sum(axis=1, dtype=U64)[:, None] - part).ravel() ^ salts)
+        covered = (filled.sum(axis=1)[:, None] - filled).ravel()
+        found.append(signs[covered > 0] if parts == 2 else signs)
     return np.concatenate(found) if found else elements[:0]
 
 
 def sketch(elements: np.ndarray) -> bytes:
-    """The parity of the number of elements that hash to each of SKETCH_BITS places."""
-    places = mix(elements, seed=6) & U64(SKETCH_BITS - 1)
-    return np.packbits(np.bincount(places.astype(np.int64), minlength=SKETCH_BITS) & 1).tobytes()
+    """The parity of the number of elements that hash to each place; there are at least as many places as elements."""
+    places = max(64, 1 << (len(elements) - 1).bit_length())
+    at = mix(elements, seed=6) & U64(places - 1)
+    return np.packbits(np.bincount(at.astype(np.int64), minlength=places) & 1).tobytes()
+
+
+def folded(sketches: list[bytes], size: int) -> np.ndarray:
+    """The sketches as they would be with places for ``size`` bytes, one row each."""
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(s, dtype=U64).reshape(-1, size // 8), axis=0) for s in sketches])
+
+
+def may_link(differing: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets with ``sizes`` elements together can be similar when their sketches differ in so many bits."""
+    return differing * (100 + percent) <= (100 - percent) * sizes
 
 
 def _ragged(values: list[np.ndarray]) -> pa.Array:
@@ -87,21 +102,28 @@ def _ragged(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.view(np.int64)))
 
 
-def _profiles(size: int, percent: int):
+def _profiles(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, keys, signed, sketches = [], [], [], []
+            counts, keys, sketches = [], [], []
             for _, words in texts_of(batch.column("text")):
                 elements = np.unique(shingles(words, size))
                 counts.append(len(elements))
                 keys.append((mix(elements, seed=4).sum(dtype=U64), mix(elements, seed=5).sum(dtype=U64)))
-                signed.append(signatures(elements, percent))
                 sketches.append(sketch(elements))
             keys = np.array(keys, dtype=U64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(keys[:, 0]), pa.array(keys[:, 1]),
-                 _ragged(signed), pa.array(sketches, pa.binary())],
-                ["doc_id", "n_shingles", "key_a", "key_b", "signatures", "sketch"])
+                 pa.array(sketches, pa.binary())],
+                ["doc_id", "n_shingles", "key_a", "key_b", "sketch"])
+    return run
+
+
+def _signed(size: int, percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            signed = [signatures(np.unique(shingles(words, size)), percent) for _, words in texts_of(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _ragged(signed)], ["doc_id", "signatures"])
     return run
 
 
@@ -116,11 +138,10 @@ def _element_sets(size: int):
 def _alike_sketches(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
-                continue
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=U64).reshape(len(batch), -1) for c in ("sketch_a", "sketch_b"))
-            differing = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
-            near = differing * (100 + percent) <= (100 - percent) * batch.column("sizes").to_numpy()
+            pairs = zip(*(batch.column(c).to_pylist() for c in ("sketch_a", "sketch_b")))
+            both = (folded([a, b], min(len(a), len(b))) for a, b in pairs)
+            differing = np.array([np.bitwise_count(a ^ b).sum() for a, b in both], dtype=np.int64)
+            near = may_link(differing, batch.column("sizes").to_numpy(), percent)
             yield batch.select(["a", "b"]).filter(pa.array(near))
     return run
 
@@ -146,19 +167,28 @@ def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
 
 
 def _near_pairs(percent: int):
-    """Pairs of different components whose sketches allow the similarity, among the rows of each group."""
+    """Pairs of different components whose sizes and sketches allow the similarity, among the rows of each group.
+
+    The rows of a group come in order of size, so those that are large enough for a set follow it.
+    """
     def within(group: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         ids, component, own, sizes = (group.column(c).to_numpy() for c in ("doc_id", "component", "own", "n_shingles"))
         one_block = group.column("i")[0] == group.column("j")[0]
         if (component == component[0]).all():
             return
-        sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), dtype=U64).reshape(len(ids), -1)
-        for k in range(len(ids) - 1):
-            rest = np.flatnonzero((component[k + 1:] != component[k]) & (one_block | (own[k + 1:] != own[k]))) + k + 1
-            differing = np.bitwise_count(sketches[rest] ^ sketches[k]).sum(axis=1, dtype=np.int64)
-            near = rest[differing * (100 + percent) <= (100 - percent) * (sizes[rest] + sizes[k])]
-            if len(near):
-                yield np.minimum(ids[near], ids[k]), np.maximum(ids[near], ids[k])
+        sketches = group.column("sketch").to_pylist()
+        lengths = np.array([len(s) for s in sketches])
+        upto = np.searchsorted(sizes, sizes * 100 // percent, side="right")
+        for length in np.unique(lengths):
+            begin, end = np.searchsorted(lengths, length), np.searchsorted(lengths, length, side="right")
+            rows = folded(sketches[begin:upto[end - 1]], int(length))
+            for k in range(begin, end):
+                others = slice(k + 1, upto[k])
+                rest = np.flatnonzero((component[others] != component[k]) & (one_block | (own[others] != own[k]))) + k + 1
+                differing = np.bitwise_count(rows[rest - begin] ^ rows[k - begin]).sum(axis=1, dtype=np.int64)
+                near = rest[may_link(differing, sizes[rest] + sizes[k], percent)]
+                if len(near):
+                    yield np.minimum(ids[near], ids[k]), np.maximum(ids[near], ids[k])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_group: list[pa.RecordBatch] = []
@@ -186,8 +216,9 @@ def similarity_components(docs: DataFrame, size: int = 3, percent: int = 90, id_
     ``size`` has one shingle, all of it; a null or empty text has none and links with nothing.
 
     Equal sets are joined first and take part once.  Of the others, all sets with a common signature
-    are compared with the one of them that shares the most signatures; these make a family.  Where a
-    family still holds different components, its members are compared with each other, block by block.
+    make a family with the one of them that shares the most signatures.  Each set is first compared
+    with the head of the family in which it shares most.  Where a family still holds different
+    components after that, its members are compared with each other, block by block.
     Sketches rule out most pairs and the sets themselves decide the rest, so no link between components
     is lost.
 
@@ -196,28 +227,29 @@ def similarity_components(docs: DataFrame, size: int = 3, percent: int = 90, id_
     """
     texts = identified_text(docs, id_col, text_col)
     profiles = stored(
-        map_batches(texts, _profiles(size, percent),
-                    "doc_id long, n_shingles long, key_a long, key_b long, signatures array<long>, "
-                    "sketch binary"), "set-profiles")
+        map_batches(texts, _profiles(size), "doc_id long, n_shingles long, key_a long, key_b long, sketch binary"),
+        "set-profiles")
     keys = ["key_a", "key_b"]
     equal = stored(
         profiles.filter("n_shingles > 0").groupBy(*keys).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
         .filter("n > 1").drop("n"), "equal-sets")
-    named = stored(profiles.drop("signatures", "sketch").join(equal, keys, "left")
+    named = stored(profiles.drop("sketch").join(equal, keys, "left")
                    .select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")), "set-names")
-    copies = named.filter("doc_id <> first_id").select("doc_id")
+    copies = lookup_side(named.filter("doc_id <> first_id").select("doc_id"))
 
     members = stored(
-        profiles.select("doc_id", "signatures").join(copies, "doc_id", "left_anti")
+        map_batches(texts, _signed(size, percent), "doc_id long, signatures array<long>").join(copies, "doc_id", "left_anti")
         .select("doc_id", F.explode("signatures").alias("signature"))
         .withColumn("n", F.count("*").over(Window.partitionBy("signature"))).filter("n > 1"), "shared-signatures")
     weights = members.groupBy("doc_id").agg(F.sum("n").alias("weight"))
     centres = members.join(weights, "doc_id").groupBy("signature").agg(
         F.max(F.struct("weight", (-F.col("doc_id")).alias("minus_id"))).alias("top"))
-    families = stored(members.join(centres, "signature").select((-F.col("top.minus_id")).alias("centre"), "doc_id").distinct(),
-                      "set-families")
-    spokes = families.filter("centre <> doc_id").select(F.least("centre", "doc_id").alias("a"), F.greatest("centre", "doc_id").alias("b"))
-    links = _similar(_near(spokes.distinct(), profiles, percent), texts, size, percent)
+    families = stored(members.join(centres, "signature").groupBy((-F.col("top.minus_id")).alias("centre"), "doc_id")
+                      .agg(F.count("*").alias("shared")), "set-families")
+    closest = families.filter("centre <> doc_id").groupBy("doc_id").agg(
+        F.max_by("centre", F.struct("shared", "centre")).alias("centre"))
+    spokes = closest.select(F.least("centre", "doc_id").alias("a"), F.greatest("centre", "doc_id").alias("b")).distinct()
+    links = _similar(_near(spokes, profiles, percent), texts, size, percent)
     found = components(links)
     families = stored(families.join(found.toDF("doc_id", "component"), "doc_id", "left")
                       .withColumn("component", F.coalesce("component", "doc_id")), "family-components")
@@ -229,8 +261,8 @@ def similarity_components(docs: DataFrame, size: int = 3, percent: int = 90, id_
               .join(profiles.select("doc_id", "n_shingles", "sketch"), "doc_id")
               .select("centre", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "doc_id",
                       "component", "n_shingles", "sketch"))
-    near = map_batches(groups.repartition("centre", "i", "j").sortWithinPartitions("centre", "i", "j"), _near_pairs(percent),
-                       "a long, b long")
+    blocks = groups.repartition("centre", "i", "j").sortWithinPartitions("centre", "i", "j", "n_shingles")
+    near = map_batches(blocks, _near_pairs(percent), "a long, b long")
     more = _similar(near.distinct(), texts, size, percent)
     found = components(links.union(more))
     return (named.join(found.toDF("first_id", "component"), "first_id", "left")

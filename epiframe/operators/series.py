@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiframe.functions.arithmetic import growth, rounded_ratio
+from epiframe.functions.conversion import lenient_int, strict_date
 from epiframe.schema import topline
 
 
@@ -140,3 +141,25 @@ def cumulative_total_reconciliation(weekly: DataFrame, wide: DataFrame) -> DataF
         "topline_total_cases",
         F.col("final_cumulative_cases").eqNullSafe(F.col("topline_total_cases")).alias("matches"),
     )
+
+
+def outbreak_alerts(cleaned: DataFrame) -> DataFrame:
+    """Country-weeks whose cases exceed the country's recent mean by three standard deviations.
+
+    The recent level is taken from the weeks 21 to 63 days earlier, so that a rising outbreak doesn't
+    raise its own threshold; fewer than four reported weeks give none.  Of repeated totals for one
+    week the greatest counts.
+    """
+    weekly = (
+        cleaned.where(topline()).dropna(subset=["COUNTRY_CODE", "ISO_START_DATE"])
+        .groupBy("COUNTRY_CODE", strict_date(F.col("ISO_START_DATE"), "ISO_START_DATE").alias("ISO_START_DATE"))
+        .agg(F.max(lenient_int(F.col("DAILY_CASES"))).alias("weekly_cases"))
+    )
+    recent = Window.partitionBy("COUNTRY_CODE").orderBy(F.unix_date("ISO_START_DATE")).rangeBetween(-63, -21)
+    weeks = F.count("weekly_cases").over(recent)
+    mean = F.avg("weekly_cases").over(recent)
+    threshold = mean + 3 * F.stddev_samp("weekly_cases").over(recent)
+    return weekly.select(
+        "COUNTRY_CODE", "ISO_START_DATE", "weekly_cases", weeks.alias("baseline_weeks"),
+        F.when(weeks >= 4, mean).alias("baseline_mean"), F.when(weeks >= 4, threshold).alias("alert_threshold"),
+    ).withColumn("alert", F.col("weekly_cases") > F.col("alert_threshold"))

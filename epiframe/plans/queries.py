@@ -10,10 +10,13 @@ and input, so a batch of analyses pays for the load only once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epiframe.operators import clean as cleaning
-from epiframe.operators import metrics, profile, quality, series, star
+from epiframe.functions.conversion import blank_to_null
+from epiframe.operators import metrics, profile, quality, series, star, submissions
 from epiframe.plans.pipeline import pipeline_for
+from epiframe.schema import RAW_COLUMNS
 from epiframe.session import work_dir
 
 
@@ -271,6 +274,31 @@ def country_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.country_scorecard(_p(spark, data_dir).wide())
 
 
+def outbreak_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country-weeks with clearly more cases than the country's own recent level."""
+    return series.outbreak_alerts(_p(spark, data_dir).clean_snapshot())
+
+
+# Dated deliveries ----------------------------------------------------------
+
+def cleaned_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivery log (``weekly_submissions.parquet``) with its rows cleaned like the extract's."""
+    p = _p(spark, data_dir)
+    log = spark.read.parquet(f"{data_dir}/weekly_submissions.parquet")
+    raw = log.select("submission_id", "received_at", *[blank_to_null(F.col(c)).alias(c) for c in RAW_COLUMNS])
+    return cleaning.clean(raw, p.name_fixes(), p.age_fixes())
+
+
+def resubmission_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per natural key, the row delivered last, so that a load counts each figure once."""
+    return submissions.latest_versions(cleaned_submissions(spark, data_dir))
+
+
+def reporting_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country-week, how late its total came and how far it was revised."""
+    return submissions.reporting_revisions(cleaned_submissions(spark, data_dir))
+
+
 # Whole pipeline ------------------------------------------------------------
 
 def analysis_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

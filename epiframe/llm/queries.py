@@ -15,8 +15,9 @@ from epiframe.llm.exact_duplicates import exact_duplicates, single_spaced
 from epiframe.llm.licences import find_licences, known_licences
 from epiframe.llm.repeated_passages import repeated_passages
 from epiframe.llm.secrets import KINDS, LIVE, find_secrets, joined_spans, with_live_values
-from epiframe.llm.sentencepiece_codec import encode_texts
+from epiframe.llm.sentencepiece_codec import encode_texts, encode_to_bytes, token_format
 from epiframe.llm.set_join import similarity_components
+from epiframe.llm.storage import stored
 from epiframe.llm.training_shards import write_shards
 from epiframe.session import shared_dir
 
@@ -113,12 +114,9 @@ def documents_with_repeated_passages(spark: SparkSession, data_dir: str) -> Data
     return repeated_passages(table(spark, data_dir, "documents"))
 
 
-# Byte-level token ids: the bytes of the text, closed by one that UTF-8 never uses.
-END_OF_TEXT, PADDING = 0xFF, 0xFE
-
-
 def shuffled_training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write byte-level token ids of all documents in training order, and tell where each sequence is."""
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    tokens = table(spark, data_dir, "documents").select("doc_id", F.concat(text, F.lit(bytes([END_OF_TEXT]))).alias("tokens"))
-    return write_shards(tokens, f"{shared_dir(spark)}/corpus/shards-{uuid.uuid4().hex}", padding=bytes([PADDING]))
+    """Write the token ids of all documents in training order, and tell where each sequence is."""
+    model = sentencepiece_model()
+    form = token_format(model)
+    tokens = stored(encode_to_bytes(table(spark, data_dir, "documents"), model), "token-bytes")
+    return write_shards(tokens, f"{shared_dir(spark)}/corpus/shards-{uuid.uuid4().hex}", padding=form.pack([form.padding]))

@@ -13,6 +13,7 @@ import itertools
 import os
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -145,6 +146,25 @@ def _threads(spark: SparkSession) -> int:
     return int(spark.sparkContext.getConf().get("spark.task.cpus", "1"))
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], model: bytes, threads: int) -> Iterator[tuple]:
+    """Ids and texts of slices of the batches, and their token ids and begins as ``Codec.encode`` returns them.
+
+    The first texts are also encoded by the sentencepiece library, and a difference is an error.
+    """
+    codec, unchecked = _codec(model, threads), PARITY_TEXTS
+    for batch in batches:
+        for first, part in slices(batch.column("text"), SLICE_BYTES):
+            texts = [t or "" for t in part.to_pylist()]
+            ids, begins = codec.encode(texts)
+            if unchecked:
+                expected = SentencePieceProcessor(model_proto=model).encode(texts[:unchecked], num_threads=threads)
+                for i, wanted in enumerate(expected):
+                    if ids[begins[i]:begins[i + 1]].tolist() != wanted:
+                        raise ValueError("the rebuilt tokenizer and the sentencepiece library disagree on a text")
+                unchecked -= len(expected)
+            yield batch.column("doc_id").slice(first, len(part)), texts, ids, begins
+
+
 def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of every whole text by the SentencePiece model with these file contents.
 
@@ -158,28 +178,56 @@ def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
     threads = _threads(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec, unchecked = _codec(model, threads), PARITY_TEXTS
-        for batch in batches:
-            for first, part in slices(batch.column("text"), SLICE_BYTES):
-                texts = [t or "" for t in part.to_pylist()]
-                ids, begins = codec.encode(texts)
-                if unchecked:
-                    expected = SentencePieceProcessor(model_proto=model).encode(texts[:unchecked], num_threads=threads)
-                    for i, wanted in enumerate(expected):
-                        if ids[begins[i]:begins[i + 1]].tolist() != wanted:
-                            raise ValueError("the rebuilt tokenizer and the sentencepiece library disagree on a text")
-                    unchecked -= len(expected)
-                same = [a == b for a, b in zip(codec.decode(ids, begins), texts)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, len(part)),
-                     pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(ids)),
-                     pa.array(np.diff(begins)), pa.array(same, pa.bool_())],
-                    ["doc_id", "token_ids", "n_tokens", "round_trip"])
+        for doc_ids, texts, ids, begins in _encoded(batches, model, threads):
+            same = [a == b for a, b in zip(_codec(model, threads).decode(ids, begins), texts)]
+            yield pa.RecordBatch.from_arrays(
+                [doc_ids, pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(ids)),
+                 pa.array(np.diff(begins)), pa.array(same, pa.bool_())],
+                ["doc_id", "token_ids", "n_tokens", "round_trip"])
 
     return map_batches(identified_text(docs, id_col, text_col), run,
                        "doc_id long, token_ids array<int>, n_tokens long, round_trip boolean")
 
 
+@dataclass(frozen=True)
+class TokenFormat:
+    """How token ids are stored as bytes: their little-endian type, the token that ends a text, and the one that pads."""
+
+    dtype: np.dtype
+    end: int
+    padding: int
+
+    def pack(self, ids) -> bytes:
+        return np.asarray(ids).astype(self.dtype).tobytes()
+
+
+def token_format(model: bytes) -> TokenFormat:
+    """The narrowest format for the ids of a model.  A model without a padding token pads with the unknown token."""
+    library = SentencePieceProcessor(model_proto=model)
+    if library.eos_id() < 0:
+        raise ValueError("the model has no token that ends a text")
+    return TokenFormat(np.dtype("<u2" if library.get_piece_size() <= 1 << 16 else "<u4"), library.eos_id(),
+                       library.pad_id() if library.pad_id() >= 0 else library.unk_id())
+
+
+def encode_to_bytes(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The ids of ``encode_texts`` and the end token, as bytes in the model's ``token_format``.
+
+    Returns one row per row of ``docs``: ``doc_id``, ``tokens``.
+    """
+    threads, form = _threads(docs.sparkSession), token_format(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, _, ids, begins in _encoded(batches, model, threads):
+            # Before the place where the next text begins, each text gets its end token.
+            data = form.pack(np.insert(ids, begins[1:], form.end))
+            ends = (begins + np.arange(len(begins))) * form.dtype.itemsize
+            tokens = pa.Array.from_buffers(pa.binary(), len(doc_ids), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
+            yield pa.RecordBatch.from_arrays([doc_ids, tokens], ["doc_id", "tokens"])
+
+    return map_batches(identified_text(docs, id_col, text_col), run, "doc_id long, tokens binary")
+
+
 def decode_texts(encoded: DataFrame, model: bytes, id_col: str = "doc_id", ids_col: str = "token_ids") -> DataFrame:
     """The texts behind token ids: ``doc_id``, ``text``.  Null ids give a null text, no ids an empty one."""
     threads = _threads(encoded.sparkSession)

@@ -1,8 +1,10 @@
 import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 
+from epiframe.llm import queries
 from epiframe.llm.training_shards import permuted, read_sequences, write_shards
-from tests.llm.made_up import ODD_TEXTS, words
+from tests.llm.made_up import ODD_TEXTS, documents, words
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 17, 1000, 4097])
@@ -32,3 +34,18 @@ def test_round_trip(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     tokens = spark.createDataFrame([], "doc_id long, tokens binary")
     assert write_shards(tokens, f"{tmp_path}/out").count() == 0
+
+
+def test_shards_hold_the_token_ids_of_the_model(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "shared_dir", lambda spark: str(tmp_path))
+    texts = [*ODD_TEXTS, *(" ".join(words(i, 90 * i)) for i in range(30))]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    count = queries.shuffled_training_sequences(spark, str(tmp_path)).count()
+    [folder] = tmp_path.glob("corpus/shards-*")
+    sequences = list(read_sequences(str(folder), 0, count))
+    ids = np.frombuffer(b"".join(sequences[s] for s in permuted(np.arange(count), count, seed=1)), dtype="<u2")
+    library = SentencePieceProcessor(model_proto=queries.sentencepiece_model())
+    # This model never gives the unknown token, so that one is padding.
+    ids = ids[ids != library.unk_id()]
+    found = [part.tolist() for part in np.split(ids, np.flatnonzero(ids == library.eos_id()) + 1)]
+    assert sorted(found[:-1]) == sorted([*library.encode(t or ""), library.eos_id()] for t in texts) and not found[-1]

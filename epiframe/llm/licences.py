@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.llm.licence_texts import NOTICES, TEXTS
+from epiframe.llm.licence_texts import NOTICES, whole_texts
 from epiframe.session import lookup_side
 
 # Spellings that mean the same in a licence, in lower case and without punctuation.
@@ -14,7 +14,12 @@ SPELLINGS = {
     "authorised": "authorized", "merchantibility": "merchantability", "copyright owner": "copyright holder",
     "non infringement": "noninfringement", "non commercial": "noncommercial", "http ": "https ",
 }
-COPYRIGHT_LINE = r"^(portions )?(copyright|c) ?(c )?(\d{4}|by |the )|^all rights reserved$"
+COPYRIGHT_LINE = r"^(portions )?(copyright|c) ?(c )?(\d{4}|yyyy|by |the )|^(portions )?copyright c |^all rights reserved$"
+# Titles that many copies leave out, at the start of a text.
+TITLES = (r"^((the )?(mit|expat|isc|((new|modified|revised|simplified) )?bsd)( [23] clause)?( (new or revised|simplified))? license"
+          r"( (mit|expat|isc))? |apache license version 2 0 january 2004 (https www apache org licenses )?|creative commons legal code )")
+# The holder whose name a BSD licence protects.
+PROTECTED_NAME = r"neither the names? .{1,200}? nor the names of (its|their|any|the) "
 
 
 def canonical_lines(text: Column) -> Column:
@@ -27,20 +32,21 @@ def canonical_lines(text: Column) -> Column:
 
 
 def digest(lines: Column) -> Column:
-    """Digest of canonical lines as one text, however it is broken into lines."""
-    return F.sha2(F.array_join(lines, " "), 256)
+    """Digest of canonical lines as one text, however it is broken into lines, without title and protected name."""
+    text = F.regexp_replace(F.array_join(lines, " "), TITLES, "")
+    return F.sha2(F.regexp_replace(text, PROTECTED_NAME, "neither the name nor the names of its "), 256)
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """``licence`` and ``text`` of the licences and notices that come with the library."""
-    return spark.createDataFrame([*TEXTS.items(), *((name, notice) for notice, name in NOTICES.items())],
+    return spark.createDataFrame([*whole_texts(), *((name, notice) for notice, name in NOTICES.items())],
                                  "licence string, text string")
 
 
 def find_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Which ``known`` licences (``licence``, ``text``) a document is or names.
 
-    Case, punctuation, spacing, line breaks, copyright lines and equivalent spellings don't matter.
+    Case, punctuation, spacing, line breaks, titles, copyright lines and equivalent spellings don't matter.
     ``whole_text`` lists the licences that the document equals, ``lines`` those that a line of it equals.
 
     Every row of ``docs`` gives one row: ``doc_id``, ``whole_text``, ``lines``, sorted by name.  Rows

@@ -1,3 +1,6 @@
+import pathlib
+
+import epiframe.llm
 from epiframe.llm.licence_texts import TEXTS
 from epiframe.llm.licences import find_licences, known_licences
 from tests.llm.made_up import ODD_TEXTS, documents
@@ -13,6 +16,22 @@ def test_finds_equivalent_texts(spark):
         (["MIT"], []), (["MIT"], ["MIT"]), ([], []), ([], ["MIT"]), ([], [])]
 
 
+def test_finds_licence_files_as_projects_keep_them(spark):
+    files = pathlib.Path(epiframe.llm.__file__).parent / "licence_files"
+    apache, gpl, bsd = ((files / f"{name}.txt").read_text() for name in ("Apache-2.0", "GPL-3.0-only", "BSD-3-Clause+1"))
+    texts = {
+        "MIT License\n\nCopyright (c) Some Company\n" + TEXTS["MIT"]: "MIT",
+        "The MIT License (MIT)\n\nCopyright (c) 2020 Some Body\n" + TEXTS["MIT"]: "MIT",
+        apache.replace("[yyyy] [name of copyright owner]", "2020 Some Body"): "Apache-2.0",
+        apache.split("APPENDIX")[0]: "Apache-2.0",
+        gpl: "GPL-3.0-only",
+        "BSD 3-Clause License\n\nCopyright (c) 2020, Some Body\nAll rights reserved.\n\n"
+        + bsd.replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* ").replace("the copyright holder nor", "Some Body nor"): "BSD-3-Clause",
+    }
+    found = find_licences(documents(spark, list(texts)), known_licences(spark)).orderBy("doc_id").collect()
+    assert [r["whole_text"] for r in found] == [[name] for name in texts.values()]
+
+
 def test_odd_tables(spark):
     known = spark.createDataFrame([("X", "some words"), ("Y", "Some, words!"), ("Z", None), (None, "other")], "licence string, text string")
     docs = spark.createDataFrame([(None, "some words"), (1, "some words"), (1, "some words"), (2, None)], "doc_id long, text string")

@@ -44,7 +44,10 @@ def ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """
     padded = [f" {t.lower()} " for t in texts]
     points = np.frombuffer("".join(padded).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    points = np.where(points < 1 << 16, _letters()[np.minimum(points, 0xFFFF)], points)
+    above = np.flatnonzero(points >= 1 << 16)
+    kinds, which = np.unique(points[above], return_inverse=True)
+    points = _letters()[np.minimum(points, 0xFFFF)]
+    points[above] = np.array([c if chr(c).isalpha() else 32 for c in kinds.tolist()], dtype=np.uint32)[which]
     rows = np.repeat(np.arange(len(texts)), [len(t) for t in padded])
     at = np.flatnonzero((points[:-1] != 32) | (points[1:] != 32))
     points = np.append(points, np.uint32(32)).astype(np.uint64)

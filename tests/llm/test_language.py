@@ -28,7 +28,7 @@ def test_held_out_accuracy(spark):
 
 def test_odd_texts(spark):
     model = train_language_model(labelled(spark, 1)[1])
-    texts = [*ODD_TEXTS, "123 456 !!", "THE AND ING"]
+    texts = [*ODD_TEXTS, "123 456 !!", "🙂 🎉🎉", "𐐀𐐁", "THE AND ING"]
     found = [r for r in identify_language(documents(spark, texts), model).orderBy("doc_id").collect()]
     assert len(found) == len(texts)
     assert [r["lang_pred"] == "und" for r in found] == [not any(c.isalpha() for c in t or "") for t in texts]

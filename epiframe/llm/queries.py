@@ -13,6 +13,7 @@ from epiframe.llm import language
 from epiframe.llm.contamination import benchmark_passages
 from epiframe.llm.exact_duplicates import exact_duplicates, single_spaced
 from epiframe.llm.licences import find_licences, known_licences
+from epiframe.llm.periodic_runs import periodic_runs
 from epiframe.llm.repeated_passages import repeated_passages
 from epiframe.llm.secrets import KINDS, LIVE, find_secrets, joined_spans, with_live_values
 from epiframe.llm.sentencepiece_codec import encode_texts, encode_to_bytes, token_format
@@ -120,3 +121,15 @@ def shuffled_training_sequences(spark: SparkSession, data_dir: str) -> DataFrame
     form = token_format(model)
     tokens = stored(encode_to_bytes(table(spark, data_dir, "documents"), model), "token-bytes")
     return write_shards(tokens, f"{shared_dir(spark)}/corpus/shards-{uuid.uuid4().hex}", padding=form.pack([form.padding]))
+
+
+def documents_without_runs(docs: DataFrame) -> DataFrame:
+    """Per document, its periodic runs, the longest of them, and digests of all runs and of the text without their repeats."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("minus_start"), (-r["period"]).alias("minus_period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return periodic_runs(docs).withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.minus_start")).alias("start"), "longest.length",
+        (-F.col("longest.minus_period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.minus_period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))

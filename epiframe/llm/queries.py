@@ -20,6 +20,7 @@ from epiframe.llm.sentencepiece_codec import encode_texts, encode_to_bytes, toke
 from epiframe.llm.set_join import similarity_components
 from epiframe.llm.storage import stored
 from epiframe.llm.training_shards import write_shards
+from epiframe.llm.whitening import whiten
 from epiframe.session import shared_dir
 
 
@@ -133,3 +134,8 @@ def documents_without_runs(docs: DataFrame) -> DataFrame:
         (-F.col("longest.minus_period")).alias("period"),
         F.expr("1000 * longest.length div -longest.minus_period").alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the four axes of greatest variance among the distinct ones."""
+    return whiten(table(spark, data_dir, "embeddings"), components=4).withColumnRenamed("id", "vec_id")

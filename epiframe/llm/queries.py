@@ -14,6 +14,7 @@ from epiframe.llm.contamination import benchmark_passages
 from epiframe.llm.exact_duplicates import exact_duplicates, single_spaced
 from epiframe.llm.licences import find_licences, known_licences
 from epiframe.llm.periodic_runs import periodic_runs
+from epiframe.llm.personal_data import FORMATS, find_personal_data
 from epiframe.llm.repeated_passages import repeated_passages
 from epiframe.llm.secrets import KINDS, LIVE, find_secrets, joined_spans, with_live_values
 from epiframe.llm.sentencepiece_codec import encode_texts, encode_to_bytes, token_format
@@ -139,3 +140,12 @@ def documents_without_runs(docs: DataFrame) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding along the four axes of greatest variance among the distinct ones."""
     return whiten(table(spark, data_dir, "embeddings"), components=4).withColumnRenamed("id", "vec_id")
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the personal data of each fixed format, and all spans with those that the classifier adds."""
+    found = find_personal_data(table(spark, data_dir, "documents"))
+    base = F.filter("found", lambda s: s["base"])
+    return found.select(
+        "doc_id", *(F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in FORMATS),
+        F.sha2(joined_spans(base), 256).alias("base_sha256"), joined_spans(F.col("found")).alias("spans"))

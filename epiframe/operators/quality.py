@@ -10,6 +10,7 @@ from epiframe.functions.conversion import lenient_int, strict_int
 from epiframe.schema import (
     COMPLETENESS_MEASURES, MEASURES, NATURAL_KEYS, RAW_COLUMNS, any_breakdown, by_age, by_sex, topline,
 )
+from epiframe.session import lookup_side
 
 AUDIT_COLUMNS = [
     "COUNTRY_NAME", "ISO_YEAR", "ISO_WEEK", "SEX", "AGEGROUP", "DAILY_CASES", "DAILY_CASES_DEATHS",
@@ -235,17 +236,14 @@ def country_scorecard(wide: DataFrame) -> DataFrame:
 def natural_key_duplicates(clean: DataFrame) -> DataFrame:
     """Natural keys carried by two or more cleaned rows, with their number of distinct versions.
 
-    Two aggregation steps, both partial on the map side: whole rows are
-    counted first, then versions per key, so no group ever gathers its rows.
+    A first aggregation counts the keys, reading no other column.  Only rows of repeated keys are then
+    compared as a whole: equal rows are counted before versions are, so no group ever gathers its rows.
     """
-    keyed = clean.where(F.col("COUNTRY_CODE").isNotNull() & F.col("ISO_START_DATE").isNotNull()
-                        & F.col("AGEGROUP").isNotNull() & F.col("SEX").isNotNull())
-    versions = keyed.groupBy(*RAW_COLUMNS).agg(F.count("*").alias("_copies"))
-    return (
-        versions.groupBy(*NATURAL_KEYS)
-        .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_versions"))
-        .where(F.col("row_count") > 1)
-    )
+    keyed = clean.dropna(subset=NATURAL_KEYS)
+    repeated = keyed.groupBy(*NATURAL_KEYS).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
+    versions = keyed.join(lookup_side(repeated.select(*NATURAL_KEYS)), NATURAL_KEYS, "left_semi").groupBy(*RAW_COLUMNS).agg(
+        F.count("*").alias("_copies"))
+    return versions.groupBy(*NATURAL_KEYS).agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_versions"))
 
 
 def measure_cast_failures(clean: DataFrame) -> DataFrame:

@@ -71,13 +71,14 @@ def typed_week(df: DataFrame) -> DataFrame:
 
 def dim_date(clean: DataFrame) -> DataFrame:
     cols = ["ISO_START_DATE", "ISO_YEAR", "ISO_WEEK"]
-    rows = clean.where(F.col("ISO_START_DATE").isNotNull()).select(*cols)
+    rows = clean.where(F.col("ISO_START_DATE").isNotNull()).select(*cols).distinct()
+    # Few spellings are left to convert; two of them can be one week.
     return number_rows(typed_week(rows).distinct(), "date_key", cols)
 
 
 def dim_age(clean: DataFrame) -> DataFrame:
     cols = ["AGEGROUP", "AGEGROUP_NUM"]
-    rows = clean.where(F.col("AGEGROUP").isNotNull()).select(
+    rows = clean.where(F.col("AGEGROUP").isNotNull()).select(*cols).distinct().select(
         "AGEGROUP", strict_int(F.col("AGEGROUP_NUM"), "AGEGROUP_NUM").alias("AGEGROUP_NUM")
     )
     return number_rows(rows.distinct(), "age_key", cols)

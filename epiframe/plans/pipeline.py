@@ -4,7 +4,7 @@ Every stage writes its output under one root folder (by default in the
 cluster's shared checkpoint folder) before the next stage reads it back, so a
 stage never re-derives its inputs and lineage stays short.  Stages are marked
 complete with a fingerprint of the input files; a restarted or repeated run
-reuses completed stages and rewrites the rest, so the stored tables always
+reuses completed stages and replaces the rest, so the stored tables always
 equal those of one clean run.
 """
 
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from epiframe.operators import clean as cleaning
 from epiframe.operators import metrics, quality, series, star
 from epiframe.schema import FACT_COLUMNS, WIDE_COLUMNS
-from epiframe.session import work_dir
-from epiframe.sources.extract import read_extract, read_lookup
+from epiframe.session import code_version, work_dir
+from epiframe.sources.extract import file_identity, read_extract, read_lookup
 from epiframe.sources.tables import StageStore, write_table
 
 EXTRACT = "weekly_reports"
@@ -56,16 +56,24 @@ def run_concurrently(tasks: dict[str, Callable[[], object]], workers: int = CONC
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Digest of the input files' paths, sizes and modification times (contents are not read).
 
-    Each file is hashed on the executors and the hashes are combined with an
-    order-independent sum, so the listing of a large extract never gathers on
-    one task or the driver.
+    Single files are looked up one by one.  The files of a folder may be many, so they are hashed on the
+    executors and combined with a sum that doesn't depend on their order.
     """
-    files = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
-    digest = files.agg(
-        F.count("*").alias("n"),
-        F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("h"),
-    ).first()
-    return hashlib.sha256(f"{digest['n']}:{digest['h']}".encode()).hexdigest()
+    found, folders = [code_version()], []
+    for path in paths:
+        place = spark._jvm.org.apache.hadoop.fs.Path(path)
+        status = place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place)
+        if status.isFile():
+            found.append(f"{path}:{status.getLen()}:{status.getModificationTime()}")
+        else:
+            folders.append(path)
+    if folders:
+        digest = file_identity(spark, folders).agg(
+            F.count("*").alias("n"),
+            F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("h"),
+        ).first()
+        found.append(f"{folders}:{digest['n']}:{digest['h']}")
+    return hashlib.sha256("|".join(found).encode()).hexdigest()
 
 
 @dataclass
@@ -81,7 +89,7 @@ class Pipeline:
     """One extract (``data_dir`` holding the extract and its two lookup tables) and its stored outputs.
 
     The extract is ``weekly_reports.parquet`` unless ``extract`` names another path, read as
-    ``extract_format`` (``parquet`` or ``csv``).
+    ``extract_format`` (``parquet`` or ``csv``) with ``extract_options`` for Spark's reader.
     """
 
     spark: SparkSession
@@ -90,6 +98,7 @@ class Pipeline:
     age_variant: str = "as_written"
     extract: str | None = None
     extract_format: str = "parquet"
+    extract_options: dict[str, str] = field(default_factory=dict)
     _dims: star.Dimensions | None = field(default=None, repr=False)
     _star: Star | None = field(default=None, repr=False)
     _store: StageStore | None = field(default=None, repr=False)
@@ -97,16 +106,20 @@ class Pipeline:
     def _path(self, name: str) -> str:
         return f"{self.data_dir.rstrip('/')}/{name}.parquet"
 
+    def _root(self) -> str:
+        """Where the tables are; other extracts and repairs of one data folder have places of their own."""
+        own = self.data_dir if self.extract is None else f"{self.data_dir.rstrip('/')}|{self.extract}"
+        purpose = "star" if self.age_variant == "as_written" else f"star-{self.age_variant}"
+        return self.root or work_dir(self.spark, own, purpose)
+
     @property
     def extract_path(self) -> str:
         return self.extract or self._path(EXTRACT)
 
     def notice_changes(self) -> None:
         """Take the inputs as they are now; tables stored from other files are no longer used."""
-        root = self.root or work_dir(self.spark, self.data_dir)
         inputs = [self.extract_path, self._path(NAME_FIXES), self._path(AGE_FIXES)]
-        fingerprint = f"{input_fingerprint(self.spark, inputs)}-{self.age_variant}"
-        store = StageStore(self.spark, root, hashlib.sha256(fingerprint.encode()).hexdigest())
+        store = StageStore(self.spark, self._root(), input_fingerprint(self.spark, inputs))
         if self._store is None or store.fingerprint != self._store.fingerprint:
             self._store, self._dims, self._star = store, None, None
 
@@ -119,7 +132,7 @@ class Pipeline:
     # Lazy inputs ---------------------------------------------------------
     def raw(self) -> DataFrame:
         """Raw rows read straight from the extract (not stored)."""
-        return read_extract(self.spark, self.extract_path, fmt=self.extract_format)
+        return read_extract(self.spark, self.extract_path, fmt=self.extract_format, **self.extract_options)
 
     def name_fixes(self) -> DataFrame:
         return read_lookup(self.spark, self._path(NAME_FIXES))
@@ -212,16 +225,19 @@ class Pipeline:
         }
 
     def publish_analyses(self) -> DataFrame:
-        """Store every analysis and publish it as a view of the stored table; report row counts.
+        """Publish every analysis under its name, and report row counts.
 
-        ``weekly_trend`` is published first, since four analyses read it by name;
-        the others run concurrently.
+        Each is stored and published as a view of the stored table, except the row audit: it is as long as
+        the wide rows and takes one projection, so it stays a view over them.  ``weekly_trend`` is published
+        first, since four analyses read it by name; the others run concurrently.
         """
         builds = self.analyses()
 
         def publish(name: str) -> int:
-            stored = self.store.store(f"analyses/{name}", builds[name]())
-            stored.createOrReplaceTempView(name)
+            analysis = builds[name]()
+            if name != "quality_audit":
+                analysis = self.store.store(f"analyses/{name}", analysis)
+            analysis.createOrReplaceTempView(name)
             return self.spark.table(name).count()
 
         counts = {"weekly_trend": publish("weekly_trend")}

@@ -36,24 +36,24 @@ def shared_dir(spark: SparkSession) -> str:
 
 @functools.cache
 def code_version() -> str:
-    """Digest of this library's source, so stored stages never outlive the code that made them."""
+    """Digest of the source of the surveillance jobs, so stored tables never outlive the code that made them."""
     h = hashlib.sha1()
-    for path in sorted(pathlib.Path(__file__).parent.rglob("*.py")):
-        h.update(path.relative_to(pathlib.Path(__file__).parent).as_posix().encode())
-        h.update(path.read_bytes())
+    package = pathlib.Path(__file__).parent
+    for folder in (".", "functions", "operators", "plans", "sources"):
+        for path in sorted((package / folder).glob("*.py")):
+            h.update(path.relative_to(package).as_posix().encode())
+            h.update(path.read_bytes())
     return h.hexdigest()[:12]
 
 
 def work_dir(spark: SparkSession, data_dir: str, purpose: str = "star") -> str:
     """A stable folder for the intermediate tables derived from ``data_dir``.
 
-    The same input and code always map to the same folder, so a restarted job
-    finds the stages an earlier attempt completed.  Streams keep their folder
-    when the code changes, and so resume where they stopped.
+    The same input always maps to the same folder, so a restarted job finds the tables that an
+    earlier attempt completed, and changed inputs replace them.
     """
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    folder = f"{shared_dir(spark)}/epiframe/{purpose}-{digest}"
-    return folder if purpose == "stream" else f"{folder}-{code_version()}"
+    return f"{shared_dir(spark)}/epiframe/{purpose}-{digest}"
 
 
 def bounded_rows(df: DataFrame, max_rows: int) -> int | None:

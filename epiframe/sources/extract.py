@@ -19,6 +19,12 @@ class MissingColumnsError(ValueError):
     """The extract lacks one or more required columns."""
 
 
+# Values keep their bytes: a quote is written twice, a backslash means itself, quoted values may hold line
+# breaks, and nothing is trimmed or typed.  So that values may span lines, a file is read by one task;
+# deliver a large extract as many files.  All files must have the same header, which is checked.
+CSV_OPTIONS = {"header": "true", "inferSchema": "false", "multiLine": "true", "quote": '"', "escape": '"', "enforceSchema": "false",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 RAW_SCHEMA = StructType([StructField(c, StringType(), True) for c in RAW_COLUMNS])
 
 
@@ -37,14 +43,14 @@ def to_raw(df: DataFrame) -> DataFrame:
 def read_extract(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
     """Read the extract at ``path`` (Parquet, or CSV with a header row) as raw rows.
 
-    CSV is read with inference off, so every column arrives as a string.
+    ``options`` go to Spark's reader, for instance ``encoding`` or ``sep`` for CSV.
     """
-    reader = spark.read.options(**options)
-    if fmt == "csv":
-        df = reader.option("header", "true").option("inferSchema", "false").csv(path)
-    else:
-        df = reader.format(fmt).load(path)
-    return to_raw(df)
+    return to_raw(spark.read.options(**({**CSV_OPTIONS, **options} if fmt == "csv" else options)).format(fmt).load(path))
+
+
+def file_identity(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``path``, ``length`` and ``modificationTime`` of all files at ``paths``; contents are not read."""
+    return spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
 
 
 def read_lookup(spark: SparkSession, path: str) -> DataFrame:

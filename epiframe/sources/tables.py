@@ -1,22 +1,18 @@
 """Stored tables and published views.
 
-A pipeline stage writes its table once per attempt into a new folder and then
-records a completion marker, named after a fingerprint of its inputs, that
-points at that attempt.  A re-run whose marker exists reads the marked attempt;
-anything else (no marker, or a run stopped before its marker) writes a fresh
-attempt.  Nothing is deleted or overwritten, a partial attempt is never read,
-and a restarted pipeline never doubles rows.
+A stored table has two folders.  It is written to the one that isn't in use, and
+then a marker names that folder together with a fingerprint of the inputs.  So a
+run that stops half-way leaves the table as it was, a repeated run reuses what
+is complete, and however often the inputs change, at most two copies exist.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -39,10 +35,9 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 class StageStore:
-    """Tables of one pipeline under ``root``: write-once attempts plus completion markers.
+    """Tables under ``root``, each made from the inputs that ``fingerprint`` stands for.
 
-    Markers live at ``_done/<table>/<fingerprint>/<attempt>`` and hold the
-    attempt's name and schema.
+    A DataFrame that was read from a table stays valid until the table has been replaced twice.
     """
 
     def __init__(self, spark: SparkSession, root: str, fingerprint: str):
@@ -50,59 +45,52 @@ class StageStore:
         self.root = root.rstrip("/")
         self.fingerprint = fingerprint
 
-    def _key(self, name: str) -> str:
-        return name.replace("/", ".")
-
-    def _markers(self, name: str) -> str:
-        return f"{self.root}/_done/{self._key(name)}/{self.fingerprint}"
-
-    def _attempt_path(self, name: str, attempt: str) -> str:
-        return f"{self.root}/tables/{self._key(name)}/{self.fingerprint[:16]}-{attempt}"
-
-    def _completed(self, name: str) -> Row | None:
-        """The marker of a completed attempt: its name and the schema that it was written with."""
+    def _marker(self, name: str) -> Row | None:
+        """Where the table is, what it was made from, and the schema it was written with."""
         try:
-            markers = self.spark.read.schema("attempt string, schema string").json(f"{self._markers(name)}/*")
-            return markers.orderBy("attempt").first()
+            return self.spark.read.schema("copy string, fingerprint string, schema string, note string").json(
+                f"{self.root}/complete/{name}").first()
         except AnalysisException:
             return None
 
-    def completed_attempt(self, name: str) -> str | None:
-        marker = self._completed(name)
-        return marker["attempt"] if marker else None
-
-    def _read(self, name: str, attempt: str, schema: StructType) -> DataFrame:
+    def _read(self, name: str, marker: Row) -> DataFrame:
         """The table as it was written: an empty one has its columns, and partition columns keep their types."""
-        return self.spark.read.schema(schema).parquet(self._attempt_path(name, attempt)).select(*schema.names)
+        schema = StructType.fromJson(json.loads(marker["schema"]))
+        return self.spark.read.schema(schema).parquet(f"{self.root}/tables/{name}/{marker['copy']}").select(*schema.names)
 
     def is_complete(self, name: str) -> bool:
-        return self.completed_attempt(name) is not None
+        marker = self._marker(name)
+        return marker is not None and marker["fingerprint"] == self.fingerprint
 
-    def store(self, name: str, df: DataFrame | Callable[[], DataFrame],
-              partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as table ``name`` unless a complete copy from the same inputs exists.
+    def store(self, name: str, df: DataFrame | Callable[[], DataFrame], partition_by: list[str] | None = None,
+              note: str | None = None) -> DataFrame:
+        """Write ``df`` as table ``name`` unless it is complete, and read it back.
 
-        ``df`` may be a function building the DataFrame, so that work done while
-        building it (such as a checkpoint) is skipped when the stage is complete.
+        ``df`` may be a function building the DataFrame, so that work done while building it (such as a
+        checkpoint) is skipped when the table is complete.  ``note`` is kept with the table.
         """
-        if self._completed(name) is None:
+        marker = self._marker(name)
+        if marker is None or marker["fingerprint"] != self.fingerprint:
             if callable(df):
                 df = df()
-            attempt = uuid.uuid4().hex[:12]
-            writer = df.write.mode("errorifexists")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.parquet(self._attempt_path(name, attempt))
-            self.spark.range(1).select(F.lit(attempt).alias("attempt"), F.lit(df.schema.json()).alias("schema")).write.mode("errorifexists").json(
-                f"{self._markers(name)}/{attempt}")
-        return self.load(name)
+            copy = "b" if marker is not None and marker["copy"] == "a" else "a"
+            write_table(df, f"{self.root}/tables/{name}/{copy}", partition_by)
+            marker = Row(copy=copy, fingerprint=self.fingerprint, schema=df.schema.json(), note=note)
+            self.spark.createDataFrame([marker], "copy string, fingerprint string, schema string, note string").coalesce(1).write.mode(
+                "overwrite").json(f"{self.root}/complete/{name}")
+        return self._read(name, marker)
 
     def load(self, name: str) -> DataFrame:
-        marker = self._completed(name)
-        if marker is None:
-            raise FileNotFoundError(f"stage '{name}' has not completed under {self.root}")
-        return self._read(name, marker["attempt"], StructType.fromJson(json.loads(marker["schema"])))
+        marker = self._marker(name)
+        if marker is None or marker["fingerprint"] != self.fingerprint:
+            raise FileNotFoundError(f"table '{name}' is not complete under {self.root}")
+        return self._read(name, marker)
+
+    def latest(self, name: str) -> tuple[DataFrame, str | None] | None:
+        """The table as last completed, from whatever inputs, and its note."""
+        marker = self._marker(name)
+        return None if marker is None else (self._read(name, marker), marker["note"])
 
     def folder(self, name: str) -> str:
-        """A folder of this pipeline's own for outputs written outside the stage tables."""
+        """A folder of this pipeline's own for outputs written outside the stored tables."""
         return f"{self.root}/{name}"

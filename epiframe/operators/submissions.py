@@ -6,12 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiframe.functions.arithmetic import growth
-from epiframe.functions.conversion import lenient_int, strict_date
+from epiframe.functions.conversion import blank_to_null, lenient_int, strict_date
+from epiframe.operators import clean as cleaning
 from epiframe.schema import NATURAL_KEYS, RAW_COLUMNS, topline
+from epiframe.session import lookup_side
 
 ARRIVAL = ["received_at", "submission_id"]
 
 
+def cleaned_deliveries(log: DataFrame, name_fixes: DataFrame, age_fixes: DataFrame) -> DataFrame:
+    """Rows of a delivery log, batch or stream, with the extract's columns cleaned like the extract."""
+    raw = log.select("submission_id", "received_at", *[blank_to_null(F.col(c)).alias(c) for c in RAW_COLUMNS])
+    return cleaning.clean(raw, name_fixes, age_fixes)
+
+
 def latest_versions(cleaned: DataFrame) -> DataFrame:
     """Per natural key, the whole row delivered last; rows with a NULL in the key are left out.
 
@@ -27,6 +35,15 @@ def latest_versions(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def with_latest_versions(cleaned: DataFrame, latest: DataFrame) -> DataFrame:
+    """``cleaned`` with all rows of each delivered natural key replaced by the key's latest version.
+
+    Rows with a NULL in their key, and keys without a delivery, stay as they are, repeats included.
+    """
+    delivered = lookup_side(latest.select(*NATURAL_KEYS))
+    return cleaned.join(delivered, NATURAL_KEYS, "left_anti").select(*RAW_COLUMNS).union(latest.select(*RAW_COLUMNS))
+
+
 def reporting_revisions(cleaned: DataFrame) -> DataFrame:
     """Per country-week, how late its total was first reported and how far later deliveries revised it.
 

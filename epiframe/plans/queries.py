@@ -10,13 +10,10 @@ and input, so a batch of analyses pays for the load only once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from epiframe.operators import clean as cleaning
-from epiframe.functions.conversion import blank_to_null
 from epiframe.operators import metrics, profile, quality, series, star, submissions
 from epiframe.plans.pipeline import pipeline_for
-from epiframe.schema import RAW_COLUMNS
 from epiframe.session import work_dir
 
 
@@ -284,9 +281,7 @@ def outbreak_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaned_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery log (``weekly_submissions.parquet``) with its rows cleaned like the extract's."""
     p = _p(spark, data_dir)
-    log = spark.read.parquet(f"{data_dir}/weekly_submissions.parquet")
-    raw = log.select("submission_id", "received_at", *[blank_to_null(F.col(c)).alias(c) for c in RAW_COLUMNS])
-    return cleaning.clean(raw, p.name_fixes(), p.age_fixes())
+    return submissions.cleaned_deliveries(spark.read.parquet(f"{data_dir}/weekly_submissions.parquet"), p.name_fixes(), p.age_fixes())
 
 
 def resubmission_latest(spark: SparkSession, data_dir: str) -> DataFrame:

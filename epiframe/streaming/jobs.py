@@ -1,12 +1,8 @@
 """The extract read as a stream: cleaned row by row and appended exactly once.
 
-Each stream reads the extract's files from their folder, converts and cleans
-every arriving row (the repair tables are static lookups, broadcast to the
-stream), and appends the result to a Parquet table through the file sink.  The
-sink's commit log and the query checkpoint make the append exactly-once: a
-stopped and restarted stream resumes after the last committed batch, so no row
-is lost or written twice.  No watermark is set and nothing is dropped for
-arriving late: a row reported weeks after later weeks lands in its own week.
+Every arriving row is converted and cleaned (the repair tables are static lookups, broadcast to the
+stream) and appended to a table.  No watermark is set and nothing is dropped for arriving late: a
+row reported weeks after later weeks lands in its own week.
 
 The weekly figures are served from what has arrived: the query adds up the
 reported totals of the streamed cleaned rows per country code and week and
@@ -27,39 +23,7 @@ from epiframe.operators.star import typed_week
 from epiframe.schema import RAW_COLUMNS, TOTAL
 from epiframe.session import lookup_side, work_dir
 from epiframe.sources.extract import read_lookup, to_raw
-
-EXTRACT_FILES = "weekly_reports*.parquet"
-
-
-def extract_stream(spark: SparkSession, folder: str, files: str = EXTRACT_FILES) -> DataFrame:
-    """The extract's Parquet files in ``folder`` as a stream of raw rows."""
-    schema = spark.read.option("pathGlobFilter", files).parquet(folder).schema
-    stream = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", files)
-        .parquet(folder)
-    )
-    return to_raw(stream)
-
-
-def cleaned_stream(spark: SparkSession, data_dir: str, source: str | None = None,
-                   files: str = EXTRACT_FILES) -> DataFrame:
-    """Cleaned rows of the extract files matching ``files`` in ``source`` (``data_dir`` by default)."""
-    fixes = read_lookup(spark, f"{data_dir}/name_fixes.parquet")
-    ages = read_lookup(spark, f"{data_dir}/age_label_fixes.parquet")
-    return cleaning.clean(extract_stream(spark, source or data_dir, files), fixes, ages)
-
-
-def append_once(df: DataFrame, table: str, checkpoint: str) -> None:
-    """Append the stream ``df`` to the Parquet table ``table`` until the available input is consumed."""
-    query = (
-        df.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(table)
-    )
-    query.awaitTermination()
+from epiframe.streaming.arrivals import ArrivalTable, table_files
 
 
 def topline_rows(cleaned: DataFrame) -> DataFrame:
@@ -76,32 +40,17 @@ def topline_rows(cleaned: DataFrame) -> DataFrame:
     )
 
 
-class StreamTables:
-    """The tables the streams of one extract folder append to, under ``root``.
+def cleaned_arrivals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The cleaned rows of all extract files that have arrived in ``data_dir``.
 
-    The extract's files are those matching ``files`` in ``source`` (by default the
-    ``weekly_reports*.parquet`` files beside the lookup tables in ``data_dir``);
-    where ``weekly_reports.parquet`` is a folder, its part files are streamed.
+    The files are ``weekly_reports*.parquet``; where ``weekly_reports.parquet`` is a folder, its part files.
     """
-
-    def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None, source: str | None = None,
-                 files: str = EXTRACT_FILES):
-        self.spark = spark
-        self.data_dir = data_dir.rstrip("/")
-        self.root = (root or work_dir(spark, data_dir, "stream")).rstrip("/")
-        if source is None and any("weekly_reports.parquet/" in f for f in spark.read.parquet(
-                f"{self.data_dir}/{EXTRACT_FILES}").inputFiles()):
-            source, files = f"{self.data_dir}/weekly_reports.parquet", "*.parquet"
-        self.source = source
-        self.files = files
-
-    def _cleaned_stream(self) -> DataFrame:
-        return cleaned_stream(self.spark, self.data_dir, self.source, self.files)
-
-    def ingest(self) -> DataFrame:
-        """Run the cleaning stream; return the cleaned table as committed so far."""
-        append_once(self._cleaned_stream(), f"{self.root}/cleaned", f"{self.root}/_checkpoints/cleaned")
-        return self.spark.read.parquet(f"{self.root}/cleaned").select(*RAW_COLUMNS)
+    data_dir = data_dir.rstrip("/")
+    fixes = read_lookup(spark, f"{data_dir}/name_fixes.parquet")
+    ages = read_lookup(spark, f"{data_dir}/age_label_fixes.parquet")
+    table = ArrivalTable(spark, root or work_dir(spark, data_dir, "stream"), *table_files(spark, data_dir, "weekly_reports"),
+                         prepare=lambda rows: cleaning.clean(to_raw(rows), fixes, ages))
+    return table.update()[0].select(*RAW_COLUMNS)
 
 
 def weekly_from_arrivals(cleaned: DataFrame) -> DataFrame:
@@ -146,12 +95,12 @@ def weekly_from_arrivals(cleaned: DataFrame) -> DataFrame:
 
 def extract_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the extract into the cleaned table; return the table once the stream is consumed."""
-    return StreamTables(spark, data_dir).ingest()
+    return cleaned_arrivals(spark, data_dir)
 
 
 def weekly_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly cases and deaths per country, kept up to date from the streamed extract."""
-    return weekly_from_arrivals(StreamTables(spark, data_dir).ingest())
+    return weekly_from_arrivals(cleaned_arrivals(spark, data_dir))
 
 
 def cumulative_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:

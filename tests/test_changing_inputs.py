@@ -8,7 +8,7 @@ from epiframe.operators.star import AmbiguousNaturalKeyError
 from epiframe.plans import queries
 from epiframe.plans.pipeline import Pipeline
 from epiframe.schema import RAW_COLUMNS
-from epiframe.streaming.jobs import StreamTables, weekly_from_arrivals
+from epiframe.streaming.jobs import cleaned_arrivals, weekly_from_arrivals
 from tests.conftest import rows_of
 from tests.fixtures import row
 from tests.test_streaming import make_folder
@@ -80,9 +80,8 @@ def test_csv_extract_gives_the_same_star(spark, tmp_path):
 def test_stream_reads_a_folder_of_part_files_in_one_batch(spark):
     folder = make_folder()
     write_extract(spark, folder, [row(cases=str(i), week=str(i), date=f"2021-01-{4 + 7 * (i - 1):02d}") for i in range(1, 4)], files=3)
-    tables = StreamTables(spark, folder, f"{folder}/out")
-    assert weekly_from_arrivals(tables.ingest()).count() == 3
-    commits = spark.read.text(f"{folder}/out/_checkpoints/cleaned/commits").inputFiles()
+    assert weekly_from_arrivals(cleaned_arrivals(spark, folder, f"{folder}/out")).count() == 3
+    commits = spark.read.text(f"{folder}/out/run-*/progress/commits").inputFiles()
     assert len(commits) == 1
 
 
@@ -90,4 +89,4 @@ def test_stream_stops_at_a_malformed_age_code(spark):
     folder = make_folder()
     write_extract(spark, folder, [[("x" if c == "AGEGROUP_NUM" else v) for c, v in zip(RAW_COLUMNS, row())]])
     with pytest.raises(Exception, match="not an integer"):
-        weekly_from_arrivals(StreamTables(spark, folder, f"{folder}/out").ingest()).collect()
+        weekly_from_arrivals(cleaned_arrivals(spark, folder, f"{folder}/out")).collect()

@@ -163,3 +163,26 @@ def outbreak_alerts(cleaned: DataFrame) -> DataFrame:
         "COUNTRY_CODE", "ISO_START_DATE", "weekly_cases", weeks.alias("baseline_weeks"),
         F.when(weeks >= 4, mean).alias("baseline_mean"), F.when(weeks >= 4, threshold).alias("alert_threshold"),
     ).withColumn("alert", F.col("weekly_cases") > F.col("alert_threshold"))
+
+
+def outbreak_episodes(alerts: DataFrame, most_days: int = 14) -> DataFrame:
+    """Outbreaks per country: alert weeks at most ``most_days`` apart, with the weeks between them.
+
+    ``alerts`` holds rows of :func:`outbreak_alerts`.  A week belongs to an episode if it lies between two alert
+    weeks that are near enough, so a single quiet week doesn't end one.
+    """
+    weeks = Window.partitionBy("COUNTRY_CODE").orderBy("ISO_START_DATE")
+    alert_day = F.when(F.col("alert"), F.col("ISO_START_DATE"))
+    placed = alerts.withColumns({
+        "_before": F.last(alert_day, ignorenulls=True).over(weeks.rowsBetween(Window.unboundedPreceding, -1)),
+        "_after": F.first(alert_day, ignorenulls=True).over(weeks.rowsBetween(1, Window.unboundedFollowing)),
+        "alert": F.coalesce("alert", F.lit(False)),
+    })
+    starts = F.col("alert") & F.coalesce(F.datediff("ISO_START_DATE", "_before") > most_days, F.lit(True))
+    inside = F.col("alert") | (F.datediff("_after", "_before") <= most_days)
+    numbered = placed.withColumn("_episode", F.count_if(starts).over(weeks.rowsBetween(Window.unboundedPreceding, 0))).where(inside)
+    peak = F.max_by("ISO_START_DATE", F.struct("weekly_cases", (-F.unix_date("ISO_START_DATE")).alias("earliest")))
+    return numbered.groupBy("COUNTRY_CODE", "_episode").agg(
+        F.min("ISO_START_DATE").alias("first_week"), F.max("ISO_START_DATE").alias("last_week"),
+        F.count_if("alert").alias("alert_weeks"), F.sum("weekly_cases").alias("episode_cases"), peak.alias("peak_week"),
+        F.max("weekly_cases").alias("peak_cases")).drop("_episode")

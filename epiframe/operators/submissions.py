@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiframe.functions.arithmetic import growth
@@ -44,6 +44,64 @@ def with_latest_versions(cleaned: DataFrame, latest: DataFrame) -> DataFrame:
     return cleaned.join(delivered, NATURAL_KEYS, "left_anti").select(*RAW_COLUMNS).union(latest.select(*RAW_COLUMNS))
 
 
+def carried_forward(df: DataFrame, keys: list[str], month: str, last: Column) -> DataFrame:
+    """Each row repeated for every month from ``month`` until the next row of the same ``keys``, or up to ``last``.
+
+    So a table of changes becomes a table of what held in each month, without a join.
+    """
+    following = F.lead(month).over(Window.partitionBy(*keys).orderBy(month))
+    until = F.coalesce(F.add_months(following, -1), last)
+    return df.withColumn("_until", until).withColumn(
+        month, F.explode(F.sequence(month, "_until", F.expr("INTERVAL 1 MONTH")))).drop("_until")
+
+
+def figures_as_of(cleaned: DataFrame) -> DataFrame:
+    """What was known of each country-week's total at the start of each month.
+
+    Months run from the one after the first delivery to the one after the last.  A delivery counts from the
+    first day of the month that begins after it; of several in a month the latest stands.
+    """
+    last = cleaned.agg(F.max("received_at")).first()[0]
+    next_month = F.add_months(F.trunc("received_at", "month"), 1)
+    known = cleaned.where(topline()).dropna(subset=["COUNTRY_CODE", "ISO_START_DATE"]).groupBy(
+        next_month.alias("report_day"), "COUNTRY_CODE", strict_date(F.col("ISO_START_DATE"), "ISO_START_DATE").alias("ISO_START_DATE"),
+    ).agg(F.max_by(F.struct("received_at", lenient_int(F.col("DAILY_CASES")).alias("cases"),
+                            lenient_int(F.col("DAILY_CASES_DEATHS")).alias("deaths")), F.struct(*ARRIVAL)).alias("v"))
+    final = F.add_months(F.trunc(F.lit(last).cast("date"), "month"), 1)
+    return carried_forward(known, ["COUNTRY_CODE", "ISO_START_DATE"], "report_day", final).select(
+        "report_day", "COUNTRY_CODE", "ISO_START_DATE", "v.received_at", "v.cases", "v.deaths")
+
+
+def _months(day: Column) -> Column:
+    return F.year(day) * 12 + F.month(day)
+
+
+def expected_late_cases(figures: DataFrame) -> DataFrame:
+    """The cases that each week will probably show once late reports are in, from rows of :func:`figures_as_of`.
+
+    Age counts the months from the end of a week to the report day.  How much figures grow from one age to
+    the next is taken from all weeks that have reached it by the report day, and a figure is multiplied by all the growth
+    ahead of it.  A growth that nothing is known of is 1.
+    """
+    week = Window.partitionBy("COUNTRY_CODE", "ISO_START_DATE").orderBy("report_day")
+    aged = figures.select(
+        "report_day", "COUNTRY_CODE", "ISO_START_DATE", "cases",
+        (_months(F.col("report_day")) - _months(F.date_add("ISO_START_DATE", 7))).alias("age"),
+        F.lead("report_day").over(week).alias("next_day"), F.lead("cases").over(week).alias("next_cases"))
+    last = figures.agg(F.max("report_day")).first()[0]
+    # Sums per age and month: the work from here on doesn't grow with the number of countries.
+    steps = aged.dropna(subset=["next_day", "cases", "next_cases"]).groupBy("age", F.col("next_day").alias("report_day")).agg(
+        F.sum("cases").alias("cases"), F.sum("next_cases").alias("next_cases"))
+    so_far = Window.partitionBy("age").orderBy("report_day").rowsBetween(Window.unboundedPreceding, 0)
+    growth_so_far = steps.select("age", "report_day", F.try_divide(F.sum("next_cases").over(so_far), F.sum("cases").over(so_far)).alias("growth"))
+    known = carried_forward(growth_so_far, ["age"], "report_day", F.lit(last).cast("date")).groupBy("report_day").agg(
+        F.array_sort(F.collect_list(F.struct("age", F.coalesce("growth", F.lit(1.0)).alias("growth")))).alias("ahead"))
+    ahead = F.filter(F.coalesce("ahead", F.array().cast("array<struct<age:int,growth:double>>")), lambda s: s["age"] >= F.col("age"))
+    expected = F.aggregate(ahead, F.col("cases").cast("double"), lambda cases, s: cases * s["growth"])
+    return aged.join(lookup_side(known), "report_day", "left").select(
+        "report_day", "COUNTRY_CODE", "ISO_START_DATE", "cases", expected.alias("expected_cases"))
+
+
 def reporting_revisions(cleaned: DataFrame) -> DataFrame:
     """Per country-week, how late its total was first reported and how far later deliveries revised it.
 

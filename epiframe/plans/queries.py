@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from epiframe.operators import clean as cleaning
-from epiframe.operators import metrics, profile, quality, series, star, submissions
+from epiframe.operators import age_bands, metrics, names, profile, quality, series, situation, star, submissions
 from epiframe.plans.pipeline import pipeline_for
 from epiframe.session import work_dir
 
@@ -276,6 +276,48 @@ def outbreak_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.outbreak_alerts(_p(spark, data_dir).clean_snapshot())
 
 
+def outbreak_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert weeks of one country joined into outbreaks, with their length, size and peak."""
+    return series.outbreak_episodes(outbreak_alerts(spark, data_dir))
+
+
+def situation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every week, the last 28 days against the 28 days before: worldwide, per region and per country."""
+    return situation.situation_report(_p(spark, data_dir).clean_snapshot())
+
+
+def regional_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported totals at every level from country and year up to all countries."""
+    return situation.regional_rollup(_p(spark, data_dir).wide())
+
+
+def weekly_case_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Low, typical and high weekly case counts per region and year, from stored weekly summaries."""
+    p = _p(spark, data_dir)
+    summaries = p.store.store("weekly_case_summaries", lambda: situation.weekly_case_summaries(p.wide()))
+    return situation.case_quantiles(summaries, "WHO_REGION", "ISO_YEAR")
+
+
+def name_fix_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likeliest right name for each damaged or long-form country name."""
+    p = _p(spark, data_dir)
+    return names.name_fix_candidates(p.ingest(), p.name_fixes())
+
+
+def harmonised_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly cases and deaths per country in common age bands."""
+    p = _p(spark, data_dir)
+    corrected = cleaning.clean(p.ingest(), p.name_fixes(), p.age_fixes(), "corrected")
+    return age_bands.harmonised_age_bands(corrected)
+
+
+def age_standardised_fatality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fatality rates per country as reported, and as if all countries had the same age mix."""
+    p = _p(spark, data_dir)
+    bands = p.store.store("harmonised_age_bands", lambda: harmonised_age_bands(spark, data_dir))
+    return age_bands.age_standardised_fatality(bands)
+
+
 # Dated deliveries ----------------------------------------------------------
 
 def cleaned_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,6 +336,16 @@ def reporting_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return submissions.reporting_revisions(cleaned_submissions(spark, data_dir))
 
 
+def figures_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known of each country-week at the start of each month."""
+    return submissions.figures_as_of(cleaned_submissions(spark, data_dir))
+
+
+def expected_late_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cases each country-week will probably show once late reports are in."""
+    return submissions.expected_late_cases(figures_as_of(spark, data_dir))
+
+
 # Whole pipeline ------------------------------------------------------------
 
 def analysis_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,6 +53,24 @@ _OTHER = ", ".join(["ISO_START_DATE", "ISO_YEAR", "ISO_WEEK", "AGEGROUP_NUM", *M
 _CLEAN_COLUMNS = ", ".join(RAW_COLUMNS)
 _WIDE_MEASURES = ", ".join(f"{_lenient('k.' + m)} AS {m}" for m in MEASURES)
 
+
+def _cleaning(source: str, target: str, extra: str = "") -> str:
+    """CTEs that clean the rows of ``source``; ``extra`` columns, each with a comma behind it, pass through."""
+    kept = "".join(f"t.{c.strip()}, " for c in extra.split(",") if c.strip())
+    return f"""{target}_trimmed AS (
+  SELECT {extra} upper({_rt('WHO_REGION')}) AS WHO_REGION, {_rt('COUNTRY_NAME')} AS COUNTRY_NAME,
+         upper({_rt('COUNTRY_CODE')}) AS COUNTRY_CODE,
+         CASE WHEN upper({_rt('AGEGROUP')}) = 'ALL' THEN 'All' ELSE {_rt('AGEGROUP')} END AS AGEGROUP,
+         upper(substr({_rt('SEX')}, 1, 1)) || lower(substr({_rt('SEX')}, 2)) AS SEX,
+         {_OTHER}
+  FROM {source}),
+{target} AS (
+  SELECT {kept} t.WHO_REGION, upper(coalesce(nf.v, t.COUNTRY_NAME)) AS COUNTRY_NAME, t.COUNTRY_CODE,
+         t.ISO_START_DATE, t.ISO_YEAR, t.ISO_WEEK, coalesce(af.v, t.AGEGROUP) AS AGEGROUP, t.AGEGROUP_NUM, t.SEX,
+         {", ".join("t." + m for m in MEASURES)}
+  FROM {target}_trimmed t LEFT JOIN nf ON upper(t.COUNTRY_NAME) = nf.k LEFT JOIN af ON upper(t.AGEGROUP) = af.k)"""
+
+
 # raw: the extract with blanks as NULL.  clean: the repaired rows.  dim_*: the four
 # dimensions.  wide: every keyed cleaned row under each matching dimension row.
 BASE = f"""
@@ -61,18 +79,7 @@ nf AS (SELECT upper({_rt('raw_name')}) AS k, min(fixed_name) AS v FROM name_fixe
        WHERE raw_name IS NOT NULL GROUP BY 1),
 af AS (SELECT upper({_rt('raw_label')}) AS k, min(as_written) AS v FROM age_label_fixes
        WHERE raw_label IS NOT NULL GROUP BY 1),
-trimmed AS (
-  SELECT upper({_rt('WHO_REGION')}) AS WHO_REGION, {_rt('COUNTRY_NAME')} AS COUNTRY_NAME,
-         upper({_rt('COUNTRY_CODE')}) AS COUNTRY_CODE,
-         CASE WHEN upper({_rt('AGEGROUP')}) = 'ALL' THEN 'All' ELSE {_rt('AGEGROUP')} END AS AGEGROUP,
-         upper(substr({_rt('SEX')}, 1, 1)) || lower(substr({_rt('SEX')}, 2)) AS SEX,
-         {_OTHER}
-  FROM raw),
-clean AS (
-  SELECT t.WHO_REGION, upper(coalesce(nf.v, t.COUNTRY_NAME)) AS COUNTRY_NAME, t.COUNTRY_CODE,
-         t.ISO_START_DATE, t.ISO_YEAR, t.ISO_WEEK, coalesce(af.v, t.AGEGROUP) AS AGEGROUP, t.AGEGROUP_NUM, t.SEX,
-         {", ".join("t." + m for m in MEASURES)}
-  FROM trimmed t LEFT JOIN nf ON upper(t.COUNTRY_NAME) = nf.k LEFT JOIN af ON upper(t.AGEGROUP) = af.k),
+{_cleaning('raw', 'clean')},
 dim_country AS (
   SELECT CAST(row_number() OVER (ORDER BY COUNTRY_CODE NULLS FIRST, COUNTRY_NAME NULLS FIRST,
                                  WHO_REGION NULLS FIRST) AS INTEGER) AS country_key,
@@ -445,3 +452,70 @@ MEASURE_CAST_FAILURES = _with(
     )
     + f") WHERE raw_value IS NOT NULL AND {_lenient('raw_value')} IS NULL"
 )
+
+# Reported totals straight from cleaned rows: code, day, region, cases and deaths.
+_IS_TOTAL = "AGEGROUP = 'All' AND SEX = 'All' AND COUNTRY_CODE IS NOT NULL AND ISO_START_DATE IS NOT NULL"
+_TOTALS = (f", tot AS (SELECT COUNTRY_CODE, CAST(ISO_START_DATE AS DATE) AS d, WHO_REGION, {_lenient('DAILY_CASES')} AS c, "
+           f"{_lenient('DAILY_CASES_DEATHS')} AS x FROM clean WHERE {_IS_TOTAL}) ")
+OUTBREAK_EPISODES = _with(
+    _TOTALS + ", w AS (SELECT COUNTRY_CODE, d, max(c) AS c FROM tot GROUP BY ALL), "
+    "b AS (SELECT w.COUNTRY_CODE, w.d, w.c, count(p.c) AS n, avg(p.c) + 3 * stddev_samp(p.c) AS t FROM w LEFT JOIN w p "
+    "ON p.COUNTRY_CODE = w.COUNTRY_CODE AND w.d - p.d BETWEEN 21 AND 63 GROUP BY ALL), "
+    "a AS (SELECT COUNTRY_CODE, d FROM b WHERE n >= 4 AND c > t), "
+    "s AS (SELECT * FROM a WHERE NOT EXISTS (SELECT 1 FROM a e WHERE e.COUNTRY_CODE = a.COUNTRY_CODE AND a.d - e.d BETWEEN 1 AND 14)), "
+    "g AS (SELECT a.COUNTRY_CODE, a.d, max(s.d) AS f FROM a JOIN s ON s.COUNTRY_CODE = a.COUNTRY_CODE AND s.d <= a.d GROUP BY ALL), "
+    "e AS (SELECT COUNTRY_CODE, f, max(d) AS l, count(*) AS n FROM g GROUP BY ALL) "
+    "SELECT e.COUNTRY_CODE, f AS first_week, l AS last_week, n AS alert_weeks, CAST(sum(w.c) AS BIGINT) AS episode_cases, "
+    "first(w.d ORDER BY w.c DESC NULLS LAST, w.d) AS peak_week, max(w.c) AS peak_cases "
+    "FROM e JOIN w ON w.COUNTRY_CODE = e.COUNTRY_CODE AND w.d BETWEEN f AND l GROUP BY ALL"
+)
+SITUATION_REPORT = _with(
+    _TOTALS + ", w AS (SELECT COUNTRY_CODE, d, max(c) AS c, max(x) AS x FROM tot GROUP BY ALL), "
+    "r AS (SELECT COUNTRY_CODE, first(WHO_REGION ORDER BY n DESC, WHO_REGION) AS region FROM (SELECT COUNTRY_CODE, WHO_REGION, "
+    "count(*) AS n FROM tot WHERE WHO_REGION IS NOT NULL GROUP BY ALL) GROUP BY ALL), "
+    "p AS (SELECT w.*, region FROM w LEFT JOIN r USING (COUNTRY_CODE)), "
+    "l AS (SELECT 'global' AS level, 'All' AS area, * FROM p UNION ALL SELECT 'region', region, * FROM p UNION ALL SELECT 'country', COUNTRY_CODE, * FROM p), "
+    "q AS (SELECT t.d AS report_week, level, area, count(DISTINCT COUNTRY_CODE) FILTER (t.d - l.d < 28) AS countries_reporting, "
+    + ", ".join(f"CAST(sum({v}) FILTER (t.d - l.d {when}) AS BIGINT) AS {name}" for name, v, when in [
+        ("new_cases", "c", "< 28"), ("new_deaths", "x", "< 28"), ("previous_cases", "c", ">= 28"), ("previous_deaths", "x", ">= 28")])
+    + " FROM (SELECT DISTINCT d FROM w) t JOIN l ON t.d - l.d BETWEEN 0 AND 55 GROUP BY ALL) "
+    f"SELECT *, {_growth('new_cases', 'previous_cases')} AS case_change_pct FROM q WHERE countries_reporting > 0"
+)
+REGIONAL_ROLLUP = _with(
+    " SELECT CASE GROUPING(COUNTRY_NAME, ISO_YEAR) + 4 * GROUPING(WHO_REGION) WHEN 0 THEN 'country_year' WHEN 1 THEN 'country' "
+    "WHEN 2 THEN 'region_year' WHEN 3 THEN 'region' ELSE 'all' END AS level, WHO_REGION, COUNTRY_NAME, ISO_YEAR, "
+    "CAST(sum(DAILY_CASES) AS BIGINT) AS total_cases, CAST(sum(DAILY_CASES_DEATHS) AS BIGINT) AS total_deaths, "
+    f"{_rate('sum(DAILY_CASES_DEATHS)', 'sum(DAILY_CASES)')} AS cfr_pct FROM topline GROUP BY GROUPING SETS ("
+    "(WHO_REGION, COUNTRY_NAME, ISO_YEAR), (WHO_REGION, COUNTRY_NAME), (WHO_REGION, ISO_YEAR), (WHO_REGION), ())"
+)
+NAME_FIX_CANDIDATES = _with(
+    f", n AS (SELECT DISTINCT upper({_rt('COUNTRY_NAME')}) AS n FROM raw WHERE COUNTRY_NAME IS NOT NULL), "
+    f"f AS (SELECT DISTINCT upper({_rt('raw_name')}) AS r, upper({_rt('fixed_name')}) AS n FROM name_fixes), "
+    "k AS (SELECT n FROM f UNION SELECT n FROM n WHERE regexp_full_match(n, '[A-Z -]*')), "
+    "g AS (SELECT n, list_distinct([('  ' || n || ' ')[i:i + 2] for i in range(1, length(n) + 2)]) AS p FROM (SELECT n FROM n UNION SELECT n FROM k)), "
+    "s AS (SELECT d.n AS r, k.n AS c, len(list_intersect(d.p, k.p)) / len(k.p) AS s FROM g d JOIN g k "
+    "ON d.n NOT IN (SELECT n FROM k) AND k.n IN (SELECT n FROM k)) "
+    "SELECT DISTINCT r AS raw_name, CASE WHEN s > 0 THEN c END AS candidate, s AS similarity, "
+    "s > 0 AND EXISTS (SELECT 1 FROM f WHERE f.r = s.r AND f.n = s.c) AS listed "
+    "FROM s WHERE s = (SELECT max(t.s) FROM s t WHERE t.r = s.r)"
+)
+
+_DELIVERIES = (f", log AS (SELECT submission_id, received_at, {_RAW_SELECT} FROM weekly_submissions), "
+               + _cleaning("log", "delivered", "submission_id, received_at,"))
+_KEYS = "COUNTRY_CODE, ISO_START_DATE, AGEGROUP, SEX"
+_HAS_KEY = " AND ".join(f"{k} IS NOT NULL" for k in _KEYS.split(", "))
+_LATEST = (f", latest AS (SELECT * FROM delivered WHERE {_HAS_KEY} "
+           f"QUALIFY row_number() OVER (PARTITION BY {_KEYS} ORDER BY received_at DESC, submission_id DESC) = 1) ")
+RESUBMISSION_LATEST = _with(_DELIVERIES + _LATEST + f"SELECT submission_id, received_at, {_CLEAN_COLUMNS} FROM latest")
+SUBMISSION_MERGE = _with(
+    _DELIVERIES + _LATEST + f"SELECT {_CLEAN_COLUMNS} FROM latest UNION ALL SELECT {_CLEAN_COLUMNS} FROM clean c WHERE NOT EXISTS "
+    f"(SELECT 1 FROM latest l WHERE {' AND '.join(f'l.{k} = c.{k}' for k in _KEYS.split(', '))})"
+)
+FIGURES_AS_OF = _with(
+    _DELIVERIES + ", days AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(received_at)) + INTERVAL 1 MONTH, "
+    "date_trunc('month', max(received_at)) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS DATE) AS report_day FROM log) "
+    "SELECT report_day, COUNTRY_CODE, CAST(ISO_START_DATE AS DATE) AS ISO_START_DATE, received_at, "
+    f"{_lenient('DAILY_CASES')} AS cases, {_lenient('DAILY_CASES_DEATHS')} AS deaths FROM days JOIN delivered ON received_at < report_day "
+    f"WHERE {_IS_TOTAL} QUALIFY row_number() OVER (PARTITION BY report_day, COUNTRY_CODE, CAST(ISO_START_DATE AS DATE) "
+    "ORDER BY received_at DESC, submission_id DESC) = 1"
+)

@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ["weekly_reports", "name_fixes", "age_label_fixes"]
+TABLES = ["weekly_reports", "name_fixes", "age_label_fixes", "weekly_submissions"]
 
 
 def data_root() -> str:

@@ -64,6 +64,12 @@ CASES = {
     "regional_weekly_trend": sql.REGIONAL_WEEKLY_TREND,
     "country_scorecard": sql.COUNTRY_SCORECARD,
     "natural_key_duplicates": sql.NATURAL_KEY_DUPLICATES,
+    "outbreak_episodes": sql.OUTBREAK_EPISODES,
+    "situation_report": sql.SITUATION_REPORT,
+    "regional_rollup": sql.REGIONAL_ROLLUP,
+    "name_fix_candidates": sql.NAME_FIX_CANDIDATES,
+    "resubmission_latest": sql.RESUBMISSION_LATEST,
+    "figures_as_of": sql.FIGURES_AS_OF,
 }
 
 

@@ -8,8 +8,10 @@ from statistics import mean, stdev
 import pytest
 
 from epiframe.operators.series import outbreak_alerts
-from epiframe.operators.submissions import latest_versions, reporting_revisions
+from epiframe.operators.submissions import expected_late_cases, latest_versions, reporting_revisions
+from epiframe.plans import queries
 from epiframe.schema import RAW_COLUMNS
+from tests.conftest import data_dir
 
 
 def delivered(spark, rows):
@@ -49,3 +51,40 @@ def test_alerts_match_a_plain_calculation(spark):
         else:
             assert row["alert_threshold"] == pytest.approx(mean(before) + 3 * stdev(before))
             assert row["alert"] == (n > row["alert_threshold"])
+
+
+def months(day):
+    return 12 * day.year + day.month
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_expected_cases_follow_from_earlier_growth(spark, folder):
+    figures = queries.figures_as_of(spark, data_dir(folder))
+    known = {(r["report_day"], r["COUNTRY_CODE"], r["ISO_START_DATE"]): r["cases"] for r in figures.collect()}
+    steps = {}
+    for (day, code, week), cases in known.items():
+        following = date(day.year + day.month // 12, day.month % 12 + 1, 1)
+        later = known.get((following, code, week))
+        if cases is not None and later is not None:
+            steps.setdefault((following, months(day) - months(week + timedelta(7))), []).append((cases, later))
+    growth = {}
+    for day in {d for d, *_ in known}:
+        for age in {a for _, a in steps}:
+            pairs = [p for (d, a), found in steps.items() if a == age and d <= day for p in found]
+            before = sum(a for a, _ in pairs)
+            growth.setdefault(day, {})[age] = sum(b for _, b in pairs) / before if before else 1.0
+    rows = expected_late_cases(figures).collect()
+    assert len(rows) == len(known)
+    for r in rows:
+        age, expected = months(r["report_day"]) - months(r["ISO_START_DATE"] + timedelta(7)), r["cases"]
+        if expected is None:
+            assert r["expected_cases"] is None
+            continue
+        for later, factor in growth[r["report_day"]].items():
+            expected *= factor if later >= age else 1
+        assert r["expected_cases"] == pytest.approx(expected, rel=1e-9)
+
+
+def test_expected_cases_without_deliveries(spark):
+    figures = spark.createDataFrame([], "report_day date, COUNTRY_CODE string, ISO_START_DATE date, cases int")
+    assert expected_late_cases(figures).count() == 0

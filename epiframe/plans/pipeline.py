@@ -147,8 +147,16 @@ class Pipeline:
 
     # Stored stages -------------------------------------------------------
     def ingest(self) -> DataFrame:
-        """Store the raw table."""
-        return self.store.store("raw", self.raw())
+        """Store the raw table.
+
+        A file that Spark reads in fewer tasks than there are cores is spread over all of them, and so are the
+        tables made from it.  An extract of many files keeps its partitions and is not shuffled.
+        """
+        def spread() -> DataFrame:
+            raw, cores = self.raw(), self.spark.sparkContext.defaultParallelism
+            return raw.repartition(cores) if raw.rdd.getNumPartitions() < cores else raw
+
+        return self.store.store("raw", spread)
 
     def clean_snapshot(self) -> DataFrame:
         """Store the cleaned table, derived from the stored raw table (which stays unchanged)."""

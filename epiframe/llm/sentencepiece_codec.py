@@ -17,21 +17,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Regex, Tokenizer, models, normalizers
 
 from epiframe.llm.storage import identified_text, map_batches
-from epiframe.llm.word_hashes import slices
+from epiframe.llm.word_hashes import slices, text_bytes
 
 MARKER = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 UNIGRAM, BPE = 1, 2
-# Texts of each task that are also encoded by the sentencepiece library.
-PARITY_TEXTS = 20
-# Text encoded at once; the words of a slice take many times its size.
+# Text whose distinct units are encoded once, and how many of them are encoded together.
 SLICE_BYTES = 1 << 20
+UNITS_AT_ONCE = 100
 
 
 def _merges(pieces, ids: dict[str, int]) -> list[tuple[str, str]]:
@@ -51,7 +51,8 @@ class Codec:
     Unigram and BPE models are supported, the two kinds with scores.
     """
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, threads: int = 1):
+        self.library, self.threads = SentencePieceProcessor(model_proto=model), threads
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
         pieces, trainer, rules = proto.pieces, proto.trainer_spec, proto.normalizer_spec
         if any(re.search(f"[^{MARKER}]{MARKER}", p.piece) for p in pieces if p.type in (NORMAL, USER_DEFINED)):
@@ -78,8 +79,7 @@ class Codec:
         if rules.remove_extra_whitespaces:
             steps += [normalizers.Replace(Regex(" {2,}"), " "), normalizers.Strip()]
         self.normalizer = normalizers.Sequence(steps) if steps else None
-        self.prefix = MARKER if rules.add_dummy_prefix else ""
-        self.unit = re.compile(f"{MARKER}*[^{MARKER}]+|{MARKER}+")
+        self.prefix, self.byte_fallback = rules.add_dummy_prefix, trainer.byte_fallback
         surfaces = [self._surface(p) for p in pieces]
         self.piece_bytes = np.frombuffer(b"".join(surfaces), dtype=np.uint8)
         self.piece_lengths = np.array([len(s) for s in surfaces])
@@ -93,25 +93,61 @@ class Codec:
             return b""
         return " ⁇ ".encode() if piece.type == UNKNOWN else piece.piece.replace(MARKER, " ").encode()
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a row, and the n + 1 positions at which each text's ids begin."""
-        units, counts = [], []
-        for text in texts:
-            if self.normalizer:
-                text = self.normalizer.normalize_str(text)
-            found = self.unit.findall(self.prefix + text.replace(" ", MARKER)) if text else []
-            units += found
-            counts.append(len(found))
-        places = {unit: i for i, unit in enumerate(dict.fromkeys(units))}
-        encoded = [e.ids for e in self.backend.encode_batch_fast(list(places), add_special_tokens=False)]
-        if self.byte_ids:
-            encoded = [self._with_bytes(u) if self.unknown in ids else ids for u, ids in zip(places, encoded)]
-        lengths = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded))
-        known = np.fromiter(itertools.chain.from_iterable(encoded), dtype=np.int32, count=lengths.sum())
-        order = np.fromiter(map(places.__getitem__, units), dtype=np.int64, count=len(units))
+        texts = texts.cast(pa.string()).fill_null("")
+        if self.normalizer:
+            texts = pa.array([self.normalizer.normalize_str(t) for t in texts.to_pylist()], pa.string())
+        texts = pc.replace_substring(texts, MARKER, " ")
+        if self.prefix:
+            texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " "))
+        data, offsets = text_bytes(texts)
+        begins = data == ord(" ")
+        begins[1:] &= ~begins[:-1]
+        begins[offsets[:-1][np.diff(offsets) > 0]] = True
+        starts = np.flatnonzero(begins)
+        borders = pa.py_buffer(np.append(starts, len(data)).astype(np.int32))
+        units = pa.StringArray.from_buffers(len(starts), borders, pa.py_buffer(data)).dictionary_encode()
+
+        known, lengths = self._encode_units(units.dictionary)
+        order = units.indices.to_numpy()
         ends = np.concatenate([[0], np.cumsum(lengths[order])])
-        flat = _gather(known, (np.cumsum(lengths) - lengths)[order], lengths[order])
-        return flat, ends[np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)]
+        return _gather(known, (np.cumsum(lengths) - lengths)[order], lengths[order]), ends[np.searchsorted(starts, offsets)]
+
+    def _encode_units(self, units: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct units in a row, and how many each has.
+
+        Many units are encoded as one text, and their bytes tell where each one's ids end.  Only units of spaces,
+        which would run into the next one, and those of models without byte fallback stand alone.
+        """
+        data, offsets = text_bytes(units)
+        alone = pc.ends_with(units, " ").to_numpy(zero_copy_only=False)
+        borders = np.ones(len(offsets), dtype=bool)
+        if self.byte_fallback:
+            borders[1:-1] = alone[1:] | alone[:-1] | (np.arange(1, len(units)) % UNITS_AT_ONCE == 0)
+        cuts = pa.py_buffer(offsets[borders].astype(np.int32))
+        texts = pa.StringArray.from_buffers(int(borders.sum()) - 1, cuts, pa.py_buffer(data))
+        encoded = self._encode_texts(pc.replace_substring(texts, " ", MARKER).to_pylist())
+        self._compare(texts.to_pylist(), encoded)
+        counts = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded))
+        ids = np.fromiter(itertools.chain.from_iterable(encoded), dtype=np.int32, count=counts.sum())
+        if not self.byte_fallback:
+            return ids, counts
+        return ids, np.diff(np.searchsorted(np.cumsum(self.piece_lengths[ids]), offsets[1:]) + 1, prepend=0)
+
+    def _encode_texts(self, marked: list[str]) -> list[list[int]]:
+        encoded = [e.ids for e in self.backend.encode_batch_fast(marked, add_special_tokens=False)]
+        if self.byte_ids:
+            encoded = [self._with_bytes(text) if self.unknown in ids else ids for text, ids in zip(marked, encoded)]
+        return encoded
+
+    def _compare(self, texts: list[str], encoded: list[list[int]]) -> None:
+        """Stop the job if the sentencepiece library encodes a text in another way."""
+        # The library adds the prefix itself, though not to an empty text, which a last space then is.
+        plain = [t.removeprefix(" ") for t in texts] if self.prefix else texts
+        expected = self.library.encode(plain, num_threads=self.threads)
+        if [ids or [self.library.piece_to_id(MARKER)] for ids in expected] != encoded:
+            raise ValueError("the rebuilt tokenizer and the sentencepiece library disagree on a text")
 
     def _with_bytes(self, unit: str) -> list[int]:
         """The ids of ``unit`` with unknown characters as their bytes."""
@@ -120,13 +156,13 @@ class Codec:
             [self.byte_ids[b] for b in unit[a:z].encode()] if i == self.unknown else [i]
             for i, (a, z) in zip(found.ids, found.offsets)))
 
-    def decode(self, ids: np.ndarray, begins: np.ndarray) -> list[str]:
-        """The texts of token ids given as ``encode`` returns them; broken UTF-8 becomes U+FFFD."""
+    def decode(self, ids: np.ndarray, begins: np.ndarray) -> list[bytes]:
+        """The UTF-8 texts of token ids given as ``encode`` returns them."""
         lengths = self.piece_lengths[ids]
         data = _gather(self.piece_bytes, self.piece_starts[ids], lengths).tobytes()
-        ends = np.concatenate([[0], np.cumsum(lengths)])[begins]
-        texts = [data[a:b].decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])]
-        return [t.removeprefix(" ") for t in texts] if self.prefix else texts
+        ends = np.concatenate([[0], np.cumsum(lengths)])[begins].tolist()
+        texts = (data[a:b] for a, b in itertools.pairwise(ends))
+        return [t.removeprefix(b" ") for t in texts] if self.prefix else list(texts)
 
 
 def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -138,7 +174,7 @@ def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.n
 @functools.lru_cache(maxsize=2)
 def _codec(model: bytes, threads: int) -> Codec:
     os.environ |= {"RAYON_NUM_THREADS": str(threads), "TOKENIZERS_PARALLELISM": "true"}
-    return Codec(model)
+    return Codec(model, threads)
 
 
 def _threads(spark: SparkSession) -> int:
@@ -147,29 +183,18 @@ def _threads(spark: SparkSession) -> int:
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], model: bytes, threads: int) -> Iterator[tuple]:
-    """Ids and texts of slices of the batches, and their token ids and begins as ``Codec.encode`` returns them.
-
-    The first texts are also encoded by the sentencepiece library, and a difference is an error.
-    """
-    codec, unchecked = _codec(model, threads), PARITY_TEXTS
+    """Ids and texts of slices of the batches, and their token ids and begins as ``Codec.encode`` returns them."""
+    codec = _codec(model, threads)
     for batch in batches:
         for first, part in slices(batch.column("text"), SLICE_BYTES):
-            texts = [t or "" for t in part.to_pylist()]
-            ids, begins = codec.encode(texts)
-            if unchecked:
-                expected = SentencePieceProcessor(model_proto=model).encode(texts[:unchecked], num_threads=threads)
-                for i, wanted in enumerate(expected):
-                    if ids[begins[i]:begins[i + 1]].tolist() != wanted:
-                        raise ValueError("the rebuilt tokenizer and the sentencepiece library disagree on a text")
-                unchecked -= len(expected)
-            yield batch.column("doc_id").slice(first, len(part)), texts, ids, begins
+            yield batch.column("doc_id").slice(first, len(part)), part, *codec.encode(part)
 
 
 def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of every whole text by the SentencePiece model with these file contents.
 
-    The first texts of every task are also encoded by the sentencepiece library, and a difference
-    stops the job.  ``round_trip`` tells whether decoding the ids gives the text again; a normaliser
+    Every distinct unit is encoded by the sentencepiece library too, and a difference stops the job.
+    ``round_trip`` tells whether decoding the ids gives the text again; a normaliser
     that changes texts makes it false for those.
 
     Returns one row per row of ``docs``: ``doc_id``, ``token_ids``, ``n_tokens``, ``round_trip``.  A
@@ -179,7 +204,8 @@ def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, texts, ids, begins in _encoded(batches, model, threads):
-            same = [a == b for a, b in zip(_codec(model, threads).decode(ids, begins), texts)]
+            decoded = _codec(model, threads).decode(ids, begins)
+            same = [a == b for a, b in zip(decoded, texts.cast(pa.binary()).fill_null(b"").to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [doc_ids, pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(ids)),
                  pa.array(np.diff(begins)), pa.array(same, pa.bool_())],
@@ -229,7 +255,10 @@ def encode_to_bytes(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_
 
 
 def decode_texts(encoded: DataFrame, model: bytes, id_col: str = "doc_id", ids_col: str = "token_ids") -> DataFrame:
-    """The texts behind token ids: ``doc_id``, ``text``.  Null ids give a null text, no ids an empty one."""
+    """The texts behind token ids: ``doc_id``, ``text``.
+
+    Null ids give a null text, no ids an empty one, and broken UTF-8 becomes U+FFFD.
+    """
     threads = _threads(encoded.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,7 +266,7 @@ def decode_texts(encoded: DataFrame, model: bytes, id_col: str = "doc_id", ids_c
         for batch in batches:
             column = batch.column("token_ids")
             begins = np.concatenate([[0], np.cumsum(column.value_lengths().fill_null(0).to_numpy())]).astype(np.int64)
-            texts = codec.decode(column.flatten().to_numpy(zero_copy_only=False), begins)
+            texts = [t.decode("utf-8", "replace") for t in codec.decode(column.flatten().to_numpy(zero_copy_only=False), begins)]
             texts = pa.array(texts, pa.string(), mask=column.is_null().to_numpy(zero_copy_only=False))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), texts], ["doc_id", "text"])
 

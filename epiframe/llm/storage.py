@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import functools
 import pathlib
 import tempfile
@@ -18,6 +19,10 @@ import epiframe
 from epiframe.session import shared_dir
 
 
+# Each writing task holds one row group in memory.
+ROW_GROUP_BYTES = 32 << 20
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the cluster's shared folder and read back.
 
@@ -25,7 +30,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     recomputation, and the planner sees its real size.  Every call writes a folder of its own.
     """
     path = f"{shared_dir(df.sparkSession)}/corpus/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.options(**{"compression": "zstd", "parquet.block.size": ROW_GROUP_BYTES}).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -45,8 +50,21 @@ def _ship_library(application: str) -> None:
     SparkContext.getOrCreate().addPyFile(str(archive))
 
 
+def _release_memory() -> None:
+    """Give back what a task has freed: Python workers stay for later tasks, and the allocators keep it otherwise."""
+    pa.default_memory_pool().release_unused()
+    library = ctypes.CDLL(None)
+    if hasattr(library, "malloc_trim"):
+        library.malloc_trim(0)
+
+
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                 schema: str) -> DataFrame:
-    """``DataFrame.mapInArrow`` with this package importable in the workers."""
+    """``DataFrame.mapInArrow`` with this package importable in the workers, which keep no memory between tasks."""
     _ship_library(df.sparkSession.sparkContext.applicationId)
-    return df.mapInArrow(function, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _release_memory()
+
+    return df.mapInArrow(run, schema)

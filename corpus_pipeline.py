@@ -11,11 +11,12 @@ from epiframe.llm.language import UNDETERMINED, identify_language, train_languag
 from epiframe.llm.queries import contaminated, sentencepiece_model, table
 from epiframe.llm.sentencepiece_codec import encode_texts
 from epiframe.llm.set_join import similarity_components
-from epiframe.llm.storage import stored
+from epiframe.llm.storage import id_repeats, stored
 from epiframe.session import lookup_side
 
-# Least probability of the language that a document is kept with.
-SURE_LANGUAGE = 0.5
+# Least probability of the language that a document is kept with, and how familiar its n-grams must be there.  In
+# the languages learned, even short texts reach 0.68; other languages and random letters stay near 0.65 or below.
+SURE_LANGUAGE, FAMILIAR = 0.5, 0.65
 
 
 def without(docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
@@ -24,9 +25,15 @@ def without(docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: null texts, texts without letters, and uncertain ones."""
+    """Drop documents in no known language: null texts, texts without letters, uncertain ones, and those in languages never learned.
+
+    Later stages refer to documents by id, so rows without one are dropped too, and of rows that share an id one stays.
+    """
+    docs = docs.filter("doc_id is not null")
+    if id_repeats(docs):
+        docs = docs.dropDuplicates(["doc_id"])
     found = identify_language(docs, train_language_model(docs))
-    unsure = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < SURE_LANGUAGE)
+    unsure = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < SURE_LANGUAGE) | (F.col("familiarity") < FAMILIAR)
     return without(docs, found.filter(unsure), "unknown-languages")
 
 

@@ -17,7 +17,7 @@ def single_spaced(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
 
 
-def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", digests: bool = False) -> DataFrame:
     """Group documents whose texts are equal apart from the kind and number of white-space characters.
 
     The first pass keeps a length and a hash of the first characters of each text.  Only texts that
@@ -25,15 +25,17 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     counted before they are joined back, so a group of any size is never gathered in one place.
 
     Null and empty texts are equal.  Rows that repeat an id and its text count each, and so does a
-    row with a null id, which stays only if its whole group has no id.  An empty table gives an
-    empty result.
+    row with a null id, which stays only if its whole group has no id.  If different texts of one id have
+    the same length and beginning, all of them follow the group of the smallest ``keep_id``.  An empty table
+    gives an empty result.
 
     Returns one row per row of ``docs``: ``doc_id``, ``keep_id`` (smallest id of the group),
-    ``group_size``, ``kept``.
+    ``group_size``, ``kept``, and with ``digests`` also ``text_sha256``, for which the first pass hashes all texts whole.
     """
     texts = identified_text(docs, id_col, text_col).withColumn("text", single_spaced(F.col("text")))
     begins = [F.length("text").alias("length"), F.xxhash64(F.substring("text", 1, PREFIX_CHARACTERS)).alias("prefix")]
-    outline = stored(texts.select("doc_id", *begins), "text-outlines")
+    digest = [F.sha2("text", 256).alias("text_sha256")] if digests else []
+    outline = stored(texts.select("doc_id", *begins, *digest), "text-outlines")
     alike = outline.groupBy("length", "prefix").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
     suspects = stored(outline.join(alike, ["length", "prefix"]).select(F.coalesce("doc_id", F.lit(-1)).alias("suspect"))
                       .distinct(), "suspects")
@@ -48,11 +50,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     hashed = stored(hashed, "text-hashes")
     groups = hashed.groupBy("whole").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     members = (hashed.distinct().join(groups.filter("group_size > 1"), "whole")
-               .select(F.col("doc_id").alias("member"), F.col("length").alias("member_length"),
-                       F.col("prefix").alias("member_prefix"), "keep_id", "group_size"))
+               .groupBy(F.col("doc_id").alias("member"), F.col("length").alias("member_length"), F.col("prefix").alias("member_prefix"))
+               .agg(F.min(F.struct("keep_id", "group_size")).alias("of")).select("member", "member_length", "member_prefix", "of.*"))
     same = (F.col("doc_id").eqNullSafe(F.col("member")) & (F.col("length") == F.col("member_length"))
             & (F.col("prefix") == F.col("member_prefix")))
     keep = F.coalesce("keep_id", "doc_id")
     return outline.join(members, same, "left").select(
         "doc_id", keep.alias("keep_id"), F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
-        keep.eqNullSafe(F.col("doc_id")).alias("kept"))
+        keep.eqNullSafe(F.col("doc_id")).alias("kept"), *(["text_sha256"] if digests else []))

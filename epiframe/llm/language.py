@@ -24,11 +24,12 @@ SLICE_BYTES = 1 << 18
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages, their log priors, and the log probability of every feature in each (features x languages)."""
+    """Languages, their log priors, the log probability of every feature in each (features x languages), and its usual mean."""
 
     languages: list[str]
     priors: np.ndarray
     weights: np.ndarray
+    usual: np.ndarray
 
 
 @functools.cache
@@ -96,17 +97,19 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     column = {language: i for i, language in enumerate(languages)}
     counts[counted["feature"].to_numpy(dtype=np.int64), counted["lang"].map(column).to_numpy(dtype=np.int64)] += counted["n"]
     shares = {r["lang"]: r["count"] / total for r in sizes}
-    return LanguageModel(languages, np.log([shares[x] for x in languages]),
-                         np.log(counts / counts.sum(axis=0)).astype(np.float32))
+    weights, seen = np.log(counts / counts.sum(axis=0)), counts - SMOOTHING
+    return LanguageModel(languages, np.log([shares[x] for x in languages]), weights.astype(np.float32),
+                         (seen * weights).sum(axis=0) / np.maximum(seen.sum(axis=0), 1))
 
 
-def classify(model: LanguageModel, texts: list[str]) -> tuple[list[str], np.ndarray]:
-    """The most probable language of each text, and its probability."""
+def classify(model: LanguageModel, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The most probable language of each text, its probability, and how familiar its n-grams are in it."""
     if not model.languages:
-        return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        return [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
     grams, begins = ngrams(texts)
     summed = np.zeros((len(texts), len(model.languages)))
-    full = np.diff(np.append(begins, grams.shape[1])) > 0
+    counts = np.diff(np.append(begins, grams.shape[1]))
+    full = counts > 0
     if full.any():
         weights = model.weights[grams[0]]
         weights += model.weights[grams[1]]
@@ -116,13 +119,18 @@ def classify(model: LanguageModel, texts: list[str]) -> tuple[list[str], np.ndar
     best = logs.argmax(axis=1)
     odds = np.exp(logs - logs.max(axis=1, keepdims=True))
     picked = [model.languages[i] if has else UNDETERMINED for i, has in zip(best, full)]
-    return picked, np.where(full, 1 / odds.sum(axis=1), 0.0)
+    mean = summed[np.arange(len(texts)), best] / np.maximum(counts * len(grams), 1)
+    familiarity = np.divide(model.usual[best], mean, out=np.zeros(len(texts)), where=full)
+    return picked, np.where(full, 1 / odds.sum(axis=1), 0.0), familiarity
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The language of every whole text: ``doc_id``, ``lang_pred``, ``score`` (its probability, 0 to 1).
+    """The language of every whole text: ``doc_id``, ``lang_pred``, ``score`` (its probability, 0 to 1), ``familiarity``.
 
-    A null text or one without letters gives ``und`` with a score of 0; of equally probable
+    The probability compares the learned languages only, so it is high for any longer text.  Familiarity tells texts
+    in other languages: it is about 1 when n-grams are as common as usual in the language, and falls as they get rarer.
+
+    A null text or one without letters gives ``und`` with 0 for both; of equally probable
     languages the first by name is taken.  Every row of ``docs`` gives one row.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -130,9 +138,9 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, part in slices(batch.column("text"), SLICE_BYTES):
-                languages, scores = classify(shared.value, [t or "" for t in part.to_pylist()])
+                languages, scores, familiarity = classify(shared.value, [t or "" for t in part.to_pylist()])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, len(part)), pa.array(languages, pa.string()), pa.array(scores)],
-                    ["doc_id", "lang_pred", "score"])
+                    [batch.column("doc_id").slice(first, len(part)), pa.array(languages, pa.string()), pa.array(scores), pa.array(familiarity)],
+                    ["doc_id", "lang_pred", "score", "familiarity"])
 
-    return map_batches(identified_text(docs, id_col, text_col), run, "doc_id long, lang_pred string, score double")
+    return map_batches(identified_text(docs, id_col, text_col), run, "doc_id long, lang_pred string, score double, familiarity double")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from epiframe.llm import language
 from epiframe.llm.contamination import benchmark_passages
-from epiframe.llm.exact_duplicates import exact_duplicates, single_spaced
+from epiframe.llm.exact_duplicates import exact_duplicates
 from epiframe.llm.licences import find_licences, known_licences
 from epiframe.llm.periodic_runs import periodic_runs
 from epiframe.llm.personal_data import FORMATS, find_personal_data
@@ -46,9 +46,7 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the document that stands for its exact copies, and a digest of its text."""
-    docs = table(spark, data_dir, "documents")
-    digests = docs.select("doc_id", F.sha2(single_spaced(F.col("text")), 256).alias("text_sha256"))
-    return exact_duplicates(docs).join(digests, "doc_id")
+    return exact_duplicates(table(spark, data_dir, "documents"), digests=True)
 
 
 def held_out(doc_id: F.Column) -> F.Column:

@@ -30,8 +30,9 @@ MARKER = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 UNIGRAM, BPE = 1, 2
 # Text whose distinct units are encoded once, and how many of them are encoded together.
-SLICE_BYTES = 1 << 20
-UNITS_AT_ONCE = 100
+SLICE_BYTES = 1 << 21
+UNITS_AT_ONCE, TEXTS_AT_ONCE = 100, 500
+SLICES_AT_ONCE = 1 << 15
 
 
 def _merges(pieces, ids: dict[str, int]) -> list[tuple[str, str]]:
@@ -127,27 +128,26 @@ class Codec:
             borders[1:-1] = alone[1:] | alone[:-1] | (np.arange(1, len(units)) % UNITS_AT_ONCE == 0)
         cuts = pa.py_buffer(offsets[borders].astype(np.int32))
         texts = pa.StringArray.from_buffers(int(borders.sum()) - 1, cuts, pa.py_buffer(data))
-        encoded = self._encode_texts(pc.replace_substring(texts, " ", MARKER).to_pylist())
-        self._compare(texts.to_pylist(), encoded)
-        counts = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded))
-        ids = np.fromiter(itertools.chain.from_iterable(encoded), dtype=np.int32, count=counts.sum())
+        # Python numbers take many times the room of an array, so few are held at once.
+        parts = [self._encode_texts(texts.slice(i, TEXTS_AT_ONCE)) for i in range(0, len(texts), TEXTS_AT_ONCE)]
+        ids, counts = (np.concatenate([np.zeros(0, dtype=np.int32), *arrays]) for arrays in zip(*parts)) if parts else (np.zeros(0, np.int32),) * 2
         if not self.byte_fallback:
             return ids, counts
         return ids, np.diff(np.searchsorted(np.cumsum(self.piece_lengths[ids]), offsets[1:]) + 1, prepend=0)
 
-    def _encode_texts(self, marked: list[str]) -> list[list[int]]:
+    def _encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts in a row, and how many each has.  The sentencepiece library has to find the same."""
+        marked = pc.replace_substring(texts, " ", MARKER).to_pylist()
         encoded = [e.ids for e in self.backend.encode_batch_fast(marked, add_special_tokens=False)]
         if self.byte_ids:
             encoded = [self._with_bytes(text) if self.unknown in ids else ids for text, ids in zip(marked, encoded)]
-        return encoded
-
-    def _compare(self, texts: list[str], encoded: list[list[int]]) -> None:
-        """Stop the job if the sentencepiece library encodes a text in another way."""
         # The library adds the prefix itself, though not to an empty text, which a last space then is.
-        plain = [t.removeprefix(" ") for t in texts] if self.prefix else texts
+        plain = [t.removeprefix(" ") for t in texts.to_pylist()] if self.prefix else texts.to_pylist()
         expected = self.library.encode(plain, num_threads=self.threads)
         if [ids or [self.library.piece_to_id(MARKER)] for ids in expected] != encoded:
             raise ValueError("the rebuilt tokenizer and the sentencepiece library disagree on a text")
+        return (np.fromiter(itertools.chain.from_iterable(encoded), dtype=np.int32),
+                np.fromiter(map(len, encoded), dtype=np.int32, count=len(encoded)))
 
     def _with_bytes(self, unit: str) -> list[int]:
         """The ids of ``unit`` with unknown characters as their bytes."""
@@ -166,9 +166,14 @@ class Codec:
 
 
 def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The slices ``values[start:start + length]`` in a row."""
-    before = np.cumsum(lengths) - lengths
-    return values[np.repeat(starts - before, lengths) + np.arange(lengths.sum())]
+    """The slices ``values[start:start + length]`` in a row, collected block by block to bound the memory for positions."""
+    ends = np.cumsum(lengths)
+    found = np.empty(ends[-1] if len(ends) else 0, dtype=values.dtype)
+    for i in range(0, len(starts), SLICES_AT_ONCE):
+        part = slice(i, i + SLICES_AT_ONCE)
+        begin, end = ends[i] - lengths[i], ends[part][-1]
+        found[begin:end] = values[np.repeat(starts[part] - (ends[part] - lengths[part]), lengths[part]) + np.arange(begin, end)]
+    return found
 
 
 @functools.lru_cache(maxsize=2)

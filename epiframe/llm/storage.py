@@ -39,6 +39,11 @@ def identified_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
 
 
+def id_repeats(docs: DataFrame) -> bool:
+    """Whether several rows share a ``doc_id``; no other column is read."""
+    return not docs.groupBy("doc_id").count().filter("count > 1").isEmpty()
+
+
 @functools.cache
 def _ship_library(application: str) -> None:
     """Send this package to the Python workers, which may run on machines that don't have it installed."""

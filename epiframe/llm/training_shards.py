@@ -24,6 +24,10 @@ from epiframe.llm.word_hashes import U64, mix
 
 ROUNDS = 4
 SEQUENCES_AT_ONCE = 1024
+# Tasks that write shards, at most; beyond that each writes several shards in a row.
+MOST_WRITERS = 50_000
+# Spark's own shuffle compression finds little in token ids.
+SHUFFLE_CODEC = "zstd"
 SPLIT_SETTING = "spark.sql.files.minPartitionNum"
 
 
@@ -70,6 +74,7 @@ def _pack(firsts: dict[int, tuple[int, int]], total: int, stride: int, padding:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, expected = firsts.get(TaskContext.get().partitionId(), (0, 0))
         done, data, ids, ends = 0, b"", [], []
+        codec = pa.Codec(SHUFFLE_CODEC)
 
         def cut(upto: int) -> Iterator[pa.RecordBatch]:
             """The first ``upto`` sequences of ``data``, each with the documents that it holds a part of."""
@@ -80,7 +85,7 @@ def _pack(firsts: dict[int, tuple[int, int]], total: int, stride: int, padding:
                 high = np.searchsorted(bounds, (number + 1) * stride, side="left") + 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(permuted(first + done + number, total, seed)),
-                     pa.array([data[i * stride:(i + 1) * stride] for i in number.tolist()], pa.binary()),
+                     pa.array([codec.compress(data[i * stride:(i + 1) * stride], asbytes=True) for i in number.tolist()], pa.binary()),
                      pa.array([ids[a:b] for a, b in zip(low, high)], pa.list_(pa.int64()))],
                     ["slot", "tokens", "doc_ids"])
 
@@ -106,6 +111,7 @@ def _write(path: str, stride: int, per_shard: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = file_system(path)
         shard, out, attempt = None, None, uuid.uuid4().hex
+        codec = pa.Codec(SHUFFLE_CODEC)
 
         def close() -> None:
             # A shard appears under its name only when it is whole; a repeated task replaces it by the same bytes.
@@ -120,7 +126,7 @@ def _write(path: str, stride: int, per_shard: int):
                     close()
                     shard = slot // per_shard
                     out = store.open_output_stream(f"{shard_name(folder, shard)}.{attempt}")
-                out.write(tokens.as_buffer())
+                out.write(codec.decompress(tokens.as_buffer(), stride))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("slot"), pa.array(slots // per_shard), pa.array(slots % per_shard * stride), batch.column("doc_ids")],
                 ["slot", "shard", "offset", "doc_ids"])
@@ -149,8 +155,10 @@ def write_shards(tokens: DataFrame, path: str, stride: int = 2048, per_shard: in
         store, folder = file_system(path)
         store.create_dir(folder)
         packed = map_batches(tokens, _pack(firsts, total, stride, padding, seed), "slot long, tokens binary, doc_ids array<long>")
-        shard = F.expr(f"cast(slot div {per_shard} as int)")
-        in_order = packed.repartitionById(max(1, -(-total // per_shard)), shard).sortWithinPartitions("slot")
+        shards = max(1, -(-total // per_shard))
+        each = -(-shards // MOST_WRITERS)
+        writer = F.expr(f"cast(slot div {per_shard * each} as int)")
+        in_order = packed.repartitionById(-(-shards // each), writer).sortWithinPartitions("slot")
         return stored(map_batches(in_order, _write(path, stride, per_shard),
                                   "slot long, shard long, offset long, doc_ids array<long>"), "sequence-places")
 

@@ -1,5 +1,6 @@
 import re
 from collections import defaultdict
+from hashlib import sha256
 
 from epiframe.llm.exact_duplicates import exact_duplicates
 from tests.llm.made_up import ODD_TEXTS, documents, words
@@ -30,3 +31,12 @@ def test_repeated_rows_and_null_ids(spark):
 
 def test_empty_table(spark):
     assert exact_duplicates(documents(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_digests_keep_one_row_per_row(spark):
+    long = "x" * 300
+    docs = spark.createDataFrame([(1, "a  b"), (1, "a b"), (None, "c"), (2, long + "1"), (2, long + "2"), (3, long + "1"), (4, None)],
+                                 "doc_id long, text string")
+    found = [(r["doc_id"], r["text_sha256"]) for r in exact_duplicates(docs, digests=True).collect()]
+    assert sorted(found, key=str) == sorted(
+        [(i, sha256(re.sub(" +", " ", t or "").encode()).hexdigest()) for i, t in docs.collect()], key=str)

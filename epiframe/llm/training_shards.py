@@ -27,7 +27,7 @@ SEQUENCES_AT_ONCE = 1024
 # Tasks that write shards, at most; beyond that each writes several shards in a row.
 MOST_WRITERS = 50_000
 # Spark's own shuffle compression finds little in token ids.
-SHUFFLE_CODEC = "zstd"
+SHUFFLE_CODEC, SHUFFLE_LEVEL = "zstd", 6
 SPLIT_SETTING = "spark.sql.files.minPartitionNum"
 
 
@@ -74,7 +74,7 @@ def _pack(firsts: dict[int, tuple[int, int]], total: int, stride: int, padding:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, expected = firsts.get(TaskContext.get().partitionId(), (0, 0))
         done, data, ids, ends = 0, b"", [], []
-        codec = pa.Codec(SHUFFLE_CODEC)
+        codec = pa.Codec(SHUFFLE_CODEC, SHUFFLE_LEVEL)
 
         def cut(upto: int) -> Iterator[pa.RecordBatch]:
             """The first ``upto`` sequences of ``data``, each with the documents that it holds a part of."""
@@ -111,7 +111,7 @@ def _write(path: str, stride: int, per_shard: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = file_system(path)
         shard, out, attempt = None, None, uuid.uuid4().hex
-        codec = pa.Codec(SHUFFLE_CODEC)
+        codec = pa.Codec(SHUFFLE_CODEC, SHUFFLE_LEVEL)
 
         def close() -> None:
             # A shard appears under its name only when it is whole; a repeated task replaces it by the same bytes.

@@ -14,7 +14,10 @@ SPELLINGS = {
     "authorised": "authorized", "merchantibility": "merchantability", "copyright owner": "copyright holder",
     "non infringement": "noninfringement", "non commercial": "noncommercial", "http ": "https ",
 }
-COPYRIGHT_LINE = r"^(portions )?(copyright|c) ?(c )?(\d{4}|yyyy|by |the )|^(portions )?copyright c |^all rights reserved$"
+# A line about who holds the copyright.  Lines of the licence itself can begin with the word too, when it is followed by
+# one of those listed.
+COPYRIGHT_LINE = (r"^(portions )?c (\d{4}|yyyy|by |the )|^all rights reserved$|^(portions )?copyright (?!(notice|holder|owner|law|license|statement|"
+                  r"protection|interest|treat(y|ies)|act|claim|disclaimer|right|infringement|on|in|and|or|of|to|as|is|for|from|with|that|this|under|will|may)s?\b)")
 # Titles that many copies leave out, at the start of a text.
 TITLES = (r"^((the )?(mit|expat|isc|((new|modified|revised|simplified) )?bsd)( [23] clause)?( (new or revised|simplified))? license"
           r"( (mit|expat|isc))? |apache license version 2 0 january 2004 (https www apache org licenses )?|creative commons legal code )")

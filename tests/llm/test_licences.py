@@ -40,3 +40,10 @@ def test_odd_tables(spark):
         ("1", ["X", "Y"]), ("1", ["X", "Y"]), ("2", []), ("None", ["X", "Y"])]
     assert find_licences(docs.limit(0), known).count() == 0
     assert find_licences(docs, known.limit(0)).count() == 4
+
+
+def test_holders_without_a_year(spark):
+    text = TEXTS["MIT"]
+    holders = ["Copyright Some Body and other contributors", "Copyright (c) The Authors", "(c) 2020 Some Body", "Copyright © 2001-2004 Some Body"]
+    docs = documents(spark, [f"MIT License\n\n{holder}\n\n{text}" for holder in holders] + ["\n".join(text.split())])
+    assert all("MIT" in r["whole_text"] for r in find_licences(docs, known_licences(spark)).collect())

@@ -93,6 +93,15 @@ def test_stored_tables_are_reused_or_replaced_and_never_read_half_written(spark)
     assert len(os.listdir(f"{root}/tables/t")) == 2
 
 
+def test_star_rows_are_stored_without_sorting_them(spark):
+    folder = make_folder()
+    write_extract(spark, folder, [row(), row(sex="Male"), row(sex="Female")])
+    star = Pipeline(spark, folder, root=f"{folder}/out").star()
+    assert star.fact.count() == star.wide.count() == 3
+    # Folders per value would have every task sort its rows.
+    assert not any("=" in os.path.basename(os.path.dirname(file)) for file in star.fact.inputFiles() + star.wide.inputFiles())
+
+
 def test_three_extracts_leave_at_most_two_copies_of_each_table(spark):
     folder = make_folder()
     for version in range(3):

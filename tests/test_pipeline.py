@@ -8,7 +8,8 @@ import tempfile
 
 import pytest
 
-from epiframe.plans.pipeline import REPORT_PAGES, Pipeline
+from epiframe.plans import queries
+from epiframe.plans.pipeline import REPORT_PAGES, Pipeline, pipeline_for
 from epiframe.schema import RAW_COLUMNS
 from epiframe.sources.extract import MissingColumnsError, read_extract
 from epiframe.sources.tables import StageStore
@@ -102,6 +103,13 @@ def test_star_rows_are_stored_without_sorting_them(spark):
     assert not any("=" in os.path.basename(os.path.dirname(file)) for file in star.fact.inputFiles() + star.wide.inputFiles())
 
 
+def test_a_dimension_needs_no_fact_rows(spark):
+    folder = make_folder()
+    write_extract(spark, folder, [row(), row(sex="Male")])
+    assert {r["SEX"] for r in queries.dim_sex(spark, folder).collect()} == {"All", "Male"}
+    assert not pipeline_for(spark, folder).store.is_complete("fact")
+
+
 def test_three_extracts_leave_at_most_two_copies_of_each_table(spark):
     folder = make_folder()
     for version in range(3):

@@ -9,7 +9,7 @@ from epiframe.functions.arithmetic import growth
 from epiframe.functions.conversion import blank_to_null, lenient_int, strict_date
 from epiframe.operators import clean as cleaning
 from epiframe.schema import NATURAL_KEYS, RAW_COLUMNS, topline
-from epiframe.session import lookup_side
+from epiframe.session import key_side, lookup_side
 
 ARRIVAL = ["received_at", "submission_id"]
 
@@ -40,7 +40,7 @@ def with_latest_versions(cleaned: DataFrame, latest: DataFrame) -> DataFrame:
 
     Rows with a NULL in their key, and keys without a delivery, stay as they are, repeats included.
     """
-    delivered = lookup_side(latest.select(*NATURAL_KEYS))
+    delivered = key_side(latest.select(*NATURAL_KEYS))
     return cleaned.join(delivered, NATURAL_KEYS, "left_anti").select(*RAW_COLUMNS).union(latest.select(*RAW_COLUMNS))
 
 

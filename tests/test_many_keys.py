@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.operators.quality import natural_key_duplicates
+from epiframe.operators.submissions import with_latest_versions
 from epiframe.schema import RAW_COLUMNS
 from epiframe.session import BROADCAST_MAX_ROWS
 
@@ -38,3 +39,11 @@ def test_repeated_keys(spark):
     assert not sorts_rows(found)
     counts = {tuple(r) for r in found.groupBy("row_count", "distinct_versions").count().collect()}
     assert counts == {(2, 1, MANY - 1), (2, 2, 1)}
+
+
+def test_delivered_keys(spark):
+    cleaned = many_rows(spark)
+    latest = cleaned.withColumn("DAILY_CASES", F.lit("3"))
+    merged = with_latest_versions(cleaned.union(cleaned.withColumn("SEX", F.lit("Male"))), latest)
+    assert not sorts_rows(merged)
+    assert {tuple(r) for r in merged.groupBy("SEX", "DAILY_CASES").count().collect()} == {("All", "3", MANY), ("Male", None, MANY)}

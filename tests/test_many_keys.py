@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.operators.quality import natural_key_duplicates
+from epiframe.operators.star import Dimensions
 from epiframe.operators.submissions import with_latest_versions
 from epiframe.schema import RAW_COLUMNS
 from epiframe.session import BROADCAST_MAX_ROWS
@@ -47,3 +48,11 @@ def test_delivered_keys(spark):
     merged = with_latest_versions(cleaned.union(cleaned.withColumn("SEX", F.lit("Male"))), latest)
     assert not sorts_rows(merged)
     assert {tuple(r) for r in merged.groupBy("SEX", "DAILY_CASES").count().collect()} == {("All", "3", MANY), ("Male", None, MANY)}
+
+
+def test_large_dimension(spark):
+    fact = spark.range(10 * MANY).select((F.col("id") % MANY).cast("int").alias("country_key"))
+    table = spark.range(MANY).select(F.col("id").cast("int").alias("country_key"), *[F.col("id").cast("string").alias(c) for c in RAW_COLUMNS[:3]])
+    for sizes in (None, {"country": MANY}):
+        joined = fact.join(Dimensions(table, table, table, table, sizes).lookup("country", table), "country_key")
+        assert not sorts_rows(joined) and joined.count() == 10 * MANY

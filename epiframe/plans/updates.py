@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.plans.pipeline import Pipeline, pipeline_for, run_concurrently
@@ -30,9 +30,19 @@ class UpdatedPipeline(Pipeline):
         return self._merged
 
 
+def row_digest(columns: list[str]) -> list[Column]:
+    """96 bits that tell rows apart.  Hashes pass over NULLs, so where these are is hashed too."""
+    values = [*(F.col(c) for c in columns), F.array(*(F.col(c).isNull() for c in columns))]
+    return [F.xxhash64(*values).alias("_digest"), F.hash(*values).alias("_digest_2")]
+
+
 def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row that compares two tables as multisets: ``rows_before``, ``rows_after``, ``rows_removed``, ``rows_added``."""
-    copies = before.withColumn("_change", F.lit(-1)).union(after.withColumn("_change", F.lit(1))).groupBy(*before.columns).agg(
+    """One row that compares two tables as multisets: ``rows_before``, ``rows_after``, ``rows_removed``, ``rows_added``.
+
+    Only digests of the rows are moved, as the row audit is several times as long as the extract.
+    """
+    both = before.withColumn("_change", F.lit(-1)).union(after.withColumn("_change", F.lit(1)))
+    copies = both.select(*row_digest(before.columns), "_change").groupBy("_digest", "_digest_2").agg(
         F.count_if(F.col("_change") < 0).alias("_before"), F.count_if(F.col("_change") > 0).alias("_after"))
     more = F.col("_after") - F.col("_before")
     sums = {"rows_before": F.col("_before"), "rows_after": F.col("_after"), "rows_removed": F.greatest(-more, F.lit(0)),

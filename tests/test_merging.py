@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 
 from epiframe.plans import queries
 from epiframe.plans.pipeline import Pipeline
-from epiframe.plans.updates import analysis_update
+from epiframe.plans.updates import analysis_update, changed_rows
 from epiframe.schema import NATURAL_KEYS, RAW_COLUMNS
 from epiframe.streaming.merging import SubmissionMerge, submission_merge
 from tests.conftest import assert_same_rows, data_dir, rows_of
@@ -73,3 +73,11 @@ def test_update_counts_changed_rows(spark):
         after = Counter(rows_of(spark.table(name)))
         assert counts[name] == (before[name].total(), after.total(), (before[name] - after).total(), (after - before[name]).total())
     assert counts["weekly_trend"][2] and counts["weekly_trend"][3]
+
+
+def test_changed_rows_moves_digests_and_tells_nulls_apart(spark):
+    before = spark.createDataFrame([(1, None), (None, 1), (2, 2), (2, 2)], "a int, b int")
+    after = spark.createDataFrame([(None, 1), (None, 1), (2, 2)], "a int, b int")
+    changed = changed_rows(before, after)
+    assert tuple(changed.first()) == (4, 3, 2, 1)
+    assert "hashpartitioning(_digest" in changed._jdf.queryExecution().executedPlan().toString()

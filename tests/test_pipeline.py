@@ -43,6 +43,23 @@ def test_csv_values_keep_their_bytes(spark):
     assert_same_rows(rows_of(raw), expected * 2)
 
 
+def test_large_csv_file_is_read_in_parts(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    values = ['A "quoted" name', '"', "back\\slash", " outer spaces ", "1,234", "née Ü 🙂"]
+    with open(f"{folder}/x.csv", "w", newline="", encoding="utf-8") as out:
+        writer = csv.writer(out, lineterminator="\n")
+        writer.writerow(RAW_COLUMNS)
+        writer.writerows([[v] * len(RAW_COLUMNS) for v in values] * 2000)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
+    try:
+        raw = read_extract(spark, folder, fmt="csv")
+        assert raw.rdd.getNumPartitions() > 5
+        assert_same_rows(rows_of(raw), [(v,) * len(RAW_COLUMNS) for v in values] * 2000)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_csv_files_with_different_headers_are_refused(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for part, header in enumerate([RAW_COLUMNS, RAW_COLUMNS[::-1]]):

@@ -12,7 +12,7 @@ from epiframe.plans import queries
 from epiframe.plans.pipeline import REPORT_PAGES, Pipeline, pipeline_for
 from epiframe.schema import RAW_COLUMNS
 from epiframe.sources.extract import MissingColumnsError, read_extract
-from epiframe.sources.tables import StageStore
+from epiframe.sources.tables import StageStore, write_table
 from tests.conftest import assert_same_rows, data_dir, rows_of
 from tests.fixtures import row
 from tests.test_changing_inputs import write_extract
@@ -135,3 +135,9 @@ def test_three_extracts_leave_at_most_two_copies_of_each_table(spark):
         assert Pipeline(spark, folder, root=f"{folder}/out").star_counts().collect()[-1]["row_count"] == version + 1
     copies = [os.listdir(parent) for parent, names, _ in os.walk(f"{folder}/out/tables") if {"a", "b"} & set(names)]
     assert len(copies) > 20 and all(set(c) <= {"a", "b"} for c in copies)
+
+
+def test_tables_are_stored_with_zstd(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    write_table(spark.range(3), path)
+    assert all(file.endswith(".zstd.parquet") for file in spark.read.parquet(path).inputFiles())

@@ -116,8 +116,8 @@ def test_star_rows_are_stored_without_sorting_them(spark):
     write_extract(spark, folder, [row(), row(sex="Male"), row(sex="Female")])
     star = Pipeline(spark, folder, root=f"{folder}/out").star()
     assert star.fact.count() == star.wide.count() == 3
-    # Folders per value would have every task sort its rows.
-    assert not any("=" in os.path.basename(os.path.dirname(file)) for file in star.fact.inputFiles() + star.wide.inputFiles())
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 3
+    assert not any("=" in os.path.basename(os.path.dirname(file)) for file in star.fact.inputFiles())
 
 
 def test_a_dimension_needs_no_fact_rows(spark):

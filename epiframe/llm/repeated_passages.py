@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiframe.llm.storage import id_repeats, identified_text, map_batches, stored
-from epiframe.llm.word_hashes import U64, hashed_words, mix, shingles, slices, text_bytes
+from epiframe.llm.word_hashes import U64, hashed_words, mix, shingles, slices, text_bytes, texts_of
 
 SHINGLE = 5
 ORDERS_PER_KEY = 2
@@ -91,12 +91,87 @@ def _keys(width: int):
         for batch in batches:
             for first, part in slices(batch.column("text"), 1 << 21):
                 elements, begins, ends, _ = _shingled(part)
-                rows, keys = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=U64)]
+                ids = batch.column("doc_id").slice(first, len(part))
                 for starts, signature in passage_keys(elements, begins, ends, width):
-                    rows.append(np.searchsorted(begins, starts, side="right") - 1)
-                    keys.append(signature)
-                ids = batch.column("doc_id").slice(first, len(part)).take(pa.array(np.concatenate(rows)))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(np.concatenate(keys).view(np.int64))], ["doc_id", "key"])
+                    rows = np.searchsorted(begins, starts, side="right") - 1
+                    last = np.minimum(np.append(starts[1:] - 1, len(elements)), ends[rows] - width)
+                    places = [pa.array((at - begins[rows]).astype(np.int32)) for at in (starts, last)]
+                    yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), pa.array(signature.view(np.int64)), *places],
+                                                     ["doc_id", "key", "first", "last"])
+    return run
+
+
+def _stretches(batch: pa.RecordBatch, column: str, i: int, size: int) -> list[tuple[int, int]]:
+    """Where stretches of passages start and end (exclusive) in row ``i``, which has ``size`` passages."""
+    places = batch.column(column)[i].values
+    if places is None:
+        return []
+    first, last = (places.field(name).to_numpy() for name in ("first", "last"))
+    return [(a, b) for a, b in zip(first.tolist(), np.minimum(last + 1, size).tolist()) if a < b]
+
+
+def _inside(stretches: list[tuple[int, int]], size: int, more: int = 0) -> np.ndarray:
+    """Which of ``size`` places are in one of the stretches, each made longer by ``more``."""
+    change = np.zeros(size + 1, dtype=np.int64)
+    for a, b in stretches:
+        change[a] += 1
+        change[b + more] -= 1
+    return np.cumsum(change)[:-1] > 0
+
+
+def _shingles_of_passages(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, hashes in texts_of(batch.column("text")):
+                elements = shingles(hashes, SHINGLE)
+                inside = _inside(_stretches(batch, "passages", i, len(elements) - width + 1), len(elements), width - 1)
+                values = pa.array(np.unique(elements[inside]).view(np.int64))
+                yield pa.RecordBatch.from_arrays([pa.repeat(batch.column("doc_id")[i], len(values)), values], ["doc_id", "shingle"])
+    return run
+
+
+def _rarest(ranks: np.ndarray, starts: np.ndarray, width: int, count: int) -> Iterator[np.ndarray]:
+    """The ``count`` lowest ranks of the passages at ``starts``, some thousand passages at a time."""
+    for at in range(0, len(starts), 1 << 12):
+        passages = np.lib.stride_tricks.sliding_window_view(ranks, width)[starts[at:at + (1 << 12)]]
+        yield np.partition(passages, count - 1, axis=1)[:, :count]
+
+
+RARE = "doc_id long, first int, rare array<struct<shingle: long, holders: long>>"
+
+
+def _rare_shingles(width: int, least: int):
+    """The shingles by which alike passages meet: of two that share ``least``, each has one of them among its rarest.
+
+    One row without a place is for all ``passages`` of a document; one for each ``open`` passage follows.
+    ``known`` has the shingles that several documents hold.  With too many others, a passage is like no other.
+    """
+    count = width - least + 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, hashes in texts_of(batch.column("text")):
+                elements = shingles(hashes, SHINGLE).view(np.int64)
+                size = max(0, len(elements) - width + 1)
+                known = batch.column("known")[i].values
+                values, holders = (known.field(name).to_numpy() for name in ("shingle", "holders"))
+                order = np.lexsort((values, holders))
+                values, holders = values[order], holders[order]
+                by_value = np.argsort(values)
+                at = by_value[np.minimum(np.searchsorted(values, elements, sorter=by_value), len(values) - 1)]
+                ranks = np.where(values[at] == elements, at + 1, 0)
+                alone = np.concatenate([[0], np.cumsum(ranks == 0)])
+                possible = alone[width:] - alone[:-width] < count
+                places, still_open = (np.flatnonzero(possible & _inside(_stretches(batch, column, i, size), size))
+                                      for column in ("passages", "open"))
+                found = np.unique(np.concatenate([[0], *map(np.unique, _rarest(ranks, places, width, count))]))[1:]
+                lowest = np.concatenate([np.zeros((0, count), dtype=np.int64), *_rarest(ranks, still_open, width, count)])
+                chosen = np.concatenate([found, lowest[lowest > 0]]).astype(np.int64) - 1
+                ends = np.cumsum(np.concatenate([[0, len(found)], np.count_nonzero(lowest, axis=1)]))
+                rare = pa.StructArray.from_arrays([pa.array(values[chosen]), pa.array(holders[chosen])], ["shingle", "holders"])
+                first = pa.array([None, *still_open.tolist()], pa.int32())
+                yield pa.RecordBatch.from_arrays([pa.repeat(batch.column("doc_id")[i], len(first)), first,
+                                                  pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), rare)], ["doc_id", "first", "rare"])
     return run
 
 
@@ -227,15 +302,67 @@ def _compare(width: int, least: int):
     return run
 
 
+def _pairs(met: DataFrame) -> DataFrame:
+    """Each two documents that meet, once."""
+    return met.filter("doc_id <> other").select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+
+
+def _compared(pairs: DataFrame, texts: DataFrame, width: int, least: int) -> DataFrame:
+    both = pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
+    return stored(map_batches(both.select("a", "text_a", "b", "text_b"), _compare(width, least), FOUND), "passages-found")
+
+
+def _not_in(found: DataFrame, passages: DataFrame, words: int) -> DataFrame:
+    """The stretches of ``passages`` that no range of ``found`` covers."""
+    ranges = found.select(F.col("doc_id").alias("id"), "first_word", "end_word").distinct()
+    covers = (F.col("doc_id") == F.col("id")) & (F.col("first_word") <= F.col("first")) & (F.col("last") + words <= F.col("end_word"))
+    return passages.join(ranges, covers, "left_anti")
+
+
+def _found_between(held: DataFrame, found: DataFrame, pairs: DataFrame, texts: DataFrame, words: int, least: int) -> DataFrame:
+    """What the holders between the first and the last of a key share only with each other, added to ``found``.
+
+    Passages that neither end has are compared with all others of their key that have one of their rarest shingles.
+    In a large family nearly every passage is like one of a few others, so those come first; only passages that are
+    still open then go on to four times as many, until no candidate is left.
+    """
+    width = words - SHINGLE + 1
+    between = held.filter("doc_id > low and doc_id < high").select("doc_id", "key", "first", "last")
+    still_open = stored(_not_in(found, between, words), "passages-open")
+    places = F.collect_set(F.struct("first", "last"))
+    passages = between.join(still_open.select("key").distinct(), "key", "left_semi").groupBy("doc_id").agg(places.alias("passages"))
+    passages = stored(passages.join(still_open.groupBy("doc_id").agg(places.alias("open")), "doc_id", "left"), "passages-between")
+    texts = stored(texts.join(passages.select("doc_id"), "doc_id", "left_semi"), "passage-texts")
+    both = texts.join(passages, "doc_id")
+    held = stored(map_batches(both, _shingles_of_passages(width), "doc_id long, shingle long"), "passage-shingles")
+    known = held.join(held.groupBy("shingle").agg(F.count("*").alias("holders")).filter("holders > 1"), "shingle")
+    known = known.groupBy("doc_id").agg(F.collect_list(F.struct("shingle", "holders")).alias("known"))
+    rare = stored(map_batches(both.join(known, "doc_id"), _rare_shingles(width, least), RARE), "rare-shingles")
+    # A document has about the same place among the holders of every shingle, so a family shares its first candidates.
+    others = rare.filter("first is null").select(F.col("doc_id").alias("other"), F.inline("rare")).selectExpr(
+        "other", "shingle", "shiftright(pmod(xxhash64(other), 1 << 20) * holders, 20) as place")
+    rest, low, high = rare.filter("first is not null").withColumn("last", F.col("first")), 0, 2
+    while not rest.isEmpty():
+        near = others.filter(F.col("place").between(low, high - 1))
+        met = rest.select("doc_id", F.explode("rare.shingle").alias("shingle")).distinct().join(near, "shingle")
+        new = stored(_pairs(met).join(pairs, ["a", "b"], "left_anti"), "passage-pairs")
+        more = _compared(new, texts, width, least)
+        found = found.union(more)
+        rest = stored(_not_in(more, rest, words).filter(F.exists("rare", lambda r: r["holders"] > high)), "passages-open")
+        low, high = high, 4 * high
+    return found
+
+
 def repeated_passages(docs: DataFrame, words: int = 50, percent: int = 80, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """Passages of ``words`` or more words that another document repeats to at least ``percent`` per cent.
 
     The likeness is the Jaccard similarity of the 5-word shingles of two equally long passages, upper-case
     A-Z read as lower case.
-    Of the documents that share a key, each is compared with the first and the last, so a passage
-    in any number of documents costs each of them two comparisons.  A passage repeated exactly always
-    shares its keys; one that is only just similar enough is found in about 95 of 100 cases.
+    Of the documents that share a key, each is compared with the first and the last, so most passages
+    cost each of their documents two comparisons.  What is like neither is compared with all others that
+    it can be like.  A passage repeated exactly always shares its keys; one that is only just similar
+    enough is found in about 95 of 100 cases.
 
     Returns one row per passage: ``doc_id``, ``other_id`` (the smallest id that it was found in),
     ``first_word``, ``end_word``, ``start``, ``end`` (characters; ends exclusive).  Documents without
@@ -244,12 +371,11 @@ def repeated_passages(docs: DataFrame, words: int = 50, percent: int = 80, id_co
     width = words - SHINGLE + 1
     least = -(-2 * width * percent // (100 + percent))
     texts = identified_text(docs, id_col, text_col).filter("doc_id is not null and text is not null")
-    keys = stored(map_batches(texts, _keys(width), "doc_id long, key long"), "passage-keys")
+    keys = stored(map_batches(texts, _keys(width), "doc_id long, key long, first int, last int"), "passage-keys")
     ends = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
-    met = keys.join(ends, "key").select("doc_id", F.explode(F.array("low", "high")).alias("other")).filter("doc_id <> other")
-    pairs = stored(met.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct(), "passage-pairs")
+    held = stored(keys.join(ends, "key"), "shared-keys")
+    pairs = stored(_pairs(held.select("doc_id", F.explode(F.array("low", "high")).alias("other"))), "passage-pairs")
     texts = texts.dropDuplicates(["doc_id"]) if id_repeats(texts) else texts
-    both = pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
-    found = map_batches(both.select("a", "text_a", "b", "text_b"), _compare(width, least), FOUND)
+    found = _found_between(held, _compared(pairs, texts, width, least), pairs, texts, words, least)
     return found.groupBy("doc_id", "first_word", "end_word", "start", "end").agg(F.min("other_id").alias("other_id")).select(
         "doc_id", "other_id", "first_word", "end_word", "start", "end")

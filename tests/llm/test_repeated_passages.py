@@ -39,6 +39,20 @@ def test_finds_planted_passages(spark):
     assert last["end_word"] - last["first_word"] >= 195 and last["other_id"] == first + 12
 
 
+def test_finds_what_only_documents_between_the_ends_share(spark):
+    texts, sharing = [], set()
+    for k in range(60):
+        line, more = words(1000 + k, 40), words(2000 + k, 11)
+        for i in range(6):
+            if i in (2, 3):
+                sharing.add(len(texts))
+            own = more if i in (2, 3) else words(3000 + 6 * k + i, 11)
+            texts.append(" ".join(words(4000 + 6 * k + i, 60) + line + own + words(5000 + 6 * k + i, 60)))
+    found = repeated_passages(documents(spark, texts)).collect()
+    assert {r["doc_id"] for r in found} == sharing
+    assert all(r["other_id"] == r["doc_id"] + (1 if r["doc_id"] % 6 == 2 else -1) for r in found)
+
+
 def test_lines_far_apart_are_no_passage(spark):
     one, two = words(1, 25), words(2, 25)
     together = [" ".join(words(10 + i, 60) + one + two + words(50 + i, 60)) for i in range(3)]

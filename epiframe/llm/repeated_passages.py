@@ -8,7 +8,6 @@ groups the passages of a text by a pair of shingles, and texts that share a pair
 
 from __future__ import annotations
 
-import bisect
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -159,12 +158,15 @@ def _rare_shingles(width: int, least: int):
                 values, holders = values[order], holders[order]
                 by_value = np.argsort(values)
                 at = by_value[np.minimum(np.searchsorted(values, elements, sorter=by_value), len(values) - 1)]
-                ranks = np.where(values[at] == elements, at + 1, 0)
+                ranks = np.where(values[at] == elements, at + 1, 0).astype(np.int32)
                 alone = np.concatenate([[0], np.cumsum(ranks == 0)])
                 possible = alone[width:] - alone[:-width] < count
                 places, still_open = (np.flatnonzero(possible & _inside(_stretches(batch, column, i, size), size))
                                       for column in ("passages", "open"))
-                found = np.unique(np.concatenate([[0], *map(np.unique, _rarest(ranks, places, width, count))]))[1:]
+                used = np.zeros(len(values) + 1, dtype=bool)
+                for lowest in _rarest(ranks, places, width, count):
+                    used[lowest] = True
+                found = np.flatnonzero(used[1:]) + 1
                 lowest = np.concatenate([np.zeros((0, count), dtype=np.int64), *_rarest(ranks, still_open, width, count)])
                 chosen = np.concatenate([found, lowest[lowest > 0]]).astype(np.int64) - 1
                 ends = np.cumsum(np.concatenate([[0, len(found)], np.count_nonzero(lowest, axis=1)]))
@@ -175,104 +177,199 @@ def _rare_shingles(width: int, least: int):
     return run
 
 
-def _aligned(own: np.ndarray, other: np.ndarray, places: np.ndarray, width: int, least: int) -> np.ndarray:
-    """Which passages of ``own`` equal a passage of ``other`` in ``least`` places when one is laid on the other.
+# Passages compared at once, and places of one lot of them that are looked at together.
+LOT = 1 << 13
+PLACES = 1 << 18
 
-    ``places`` tells where ``other`` has each shingle of ``own`` first, -1 for nowhere.
+
+def _in_lots(test: Callable[[np.ndarray], np.ndarray], starts: np.ndarray) -> np.ndarray:
+    """Those of ``starts`` that pass ``test``, which gets a limited number at a time."""
+    return np.concatenate([starts[:0], *(lot[test(lot)] for lot in (starts[i:i + LOT] for i in range(0, len(starts), LOT)))])
+
+
+def _aligned(places: np.ndarray, width: int, least: int) -> np.ndarray:
+    """Which passages have ``least`` shingles that the other text has at the same distances; -1 in ``places`` is nowhere."""
+    at = np.flatnonzero(places >= 0)
+    shifts = places[at] - at
+    order = np.argsort(shifts, kind="stable")
+    at, shifts = at[order], shifts[order]
+    first, last = at[:len(at) - least + 1], at[least - 1:]
+    near = (shifts[:len(first)] == shifts[least - 1:]) & (last - first < width)
+    size = len(places) - width + 1
+    change = (np.bincount(np.maximum(last[near] - width + 1, 0), minlength=len(places) + 1)
+              - np.bincount(first[near] + 1, minlength=len(places) + 1))
+    return np.cumsum(change)[:size] > 0
+
+
+def _close_together(places: np.ndarray, width: int, least: np.ndarray) -> np.ndarray:
+    """Whether a row has ``least`` different places, or more, that lie within ``width``; -1 counts as none."""
+    places = np.sort(places, axis=1)
+    again = (places[:, 1:] == places[:, :-1]) & (places[:, 1:] >= 0)
+    if again.any():
+        places[:, 1:][again] = -1
+        places.sort(axis=1)
+    last = np.arange(places.shape[1]) + least[:, None] - 1
+    possible = (places >= 0) & (last < places.shape[1])
+    ends = np.take_along_axis(places, np.clip(last, 0, places.shape[1] - 1), axis=1)
+    return (least <= 0) | (possible & (ends - places < width)).any(axis=1)
+
+
+def _in_common(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """How many numbers each row of ``one`` shares with that of ``two``; each counts as often as both have it."""
+    def told_apart(rows: np.ndarray) -> np.ndarray:
+        rows = np.sort(rows, axis=1)
+        at = np.broadcast_to(np.arange(rows.shape[1]), rows.shape)
+        new = np.ones(rows.shape, dtype=bool)
+        new[:, 1:] = rows[:, 1:] != rows[:, :-1]
+        return rows * rows.shape[1] + at - np.maximum.accumulate(np.where(new, at, 0), axis=1)
+
+    both = np.sort(np.concatenate([told_apart(one), told_apart(two)], axis=1), axis=1)
+    return np.count_nonzero(both[:, 1:] == both[:, :-1], axis=1)
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) > 0]
+
+
+def _has_passage(starts: np.ndarray, own: np.ndarray, other: np.ndarray, order: np.ndarray, groups: np.ndarray,
+                 counts: np.ndarray, last: np.ndarray, width: int, least: int) -> np.ndarray:
+    """Whether one passage of the other text shares ``least`` shingles with the passage at each of ``starts``.
+
+    For each shingle of ``own``, ``order`` has its places in ``other`` from ``groups`` on, as many as ``counts`` says.
+    ``last`` is where the last passage of the other text starts.
     """
-    matched = np.flatnonzero(places >= 0)
-    shifts, counts = np.unique(places[matched] - matched, return_counts=True)
-    alike = np.zeros(len(own) - width + 1, dtype=bool)
-    for shift in shifts[counts >= least].tolist():
-        low, high = max(0, -shift), min(len(own), len(other) - shift)
-        equal = np.zeros(len(own) + 1, dtype=np.int64)
-        equal[low + 1:high + 1] = own[low:high] == other[low + shift:high + shift]
-        equal = np.cumsum(equal)
-        alike |= equal[width:] - equal[:-width] >= least
+    own_passages, passages = (np.lib.stride_tricks.sliding_window_view(n, width) for n in (own, other))
+    groups, counts = (np.lib.stride_tricks.sliding_window_view(n, width)[starts] for n in (groups, counts))
+    sizes = np.cumsum(counts.sum(axis=1))
+    alike, stride, done = np.zeros(len(starts), dtype=bool), len(other) + width, 0
+    while done < len(starts):
+        upto = max(done + 1, int(np.searchsorted(sizes, (sizes[done - 1] if done else 0) + PLACES, side="right")))
+        n = counts[done:upto].ravel()
+        places = order[np.repeat(groups[done:upto].ravel() - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        rows = np.repeat(np.arange(done, upto), counts[done:upto].sum(axis=1))
+        places = _distinct(rows * stride + places)
+        # The best passage can be moved until it starts at a shared shingle, or ends with the text.
+        rows, begins = np.divmod(places, stride)
+        begins = _distinct(rows * stride + np.minimum(begins, last[rows]))
+        within = np.searchsorted(places, begins + width) - np.searchsorted(places, begins)
+        rows, begins = np.divmod(begins[within >= least], stride)
+        # Mostly the passage with most places decides; all others follow where it doesn't.
+        best = np.lexsort((-within[within >= least], rows))
+        best = best[np.diff(rows[best], prepend=-1) > 0]
+        for chosen in (best, *(np.arange(i, min(i + LOT, len(rows))) for i in range(0, len(rows), LOT))):
+            chosen = chosen[~alike[rows[chosen]]]
+            if not len(chosen):
+                continue
+            common = _in_common(own_passages[starts[rows[chosen]]], passages[begins[chosen]])
+            alike[rows[chosen[common >= least]]] = True
+        done = upto
     return alike
 
 
-def _most_together(places: np.ndarray, width: int) -> int:
-    """How many different ones of ``places`` lie within ``width``, at most; -1 counts as none."""
-    places = np.sort(places[places >= 0])
-    if not len(places):
-        return 0
-    places = places[np.append(True, places[1:] != places[:-1])]
-    return int((places.searchsorted(places + width) - np.arange(len(places))).max())
+def _before(own: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """Where each shingle stood before as often as the other text has it: a passage that starts later can count it too."""
+    values, order = np.divmod(np.sort(own * len(own) + np.arange(len(own))), len(own))
+    sizes = np.bincount(own, minlength=len(held))
+    earlier = np.arange(len(own)) - held[values]
+    places = np.empty(len(own), dtype=np.int64)
+    places[order] = np.where(earlier >= (np.cumsum(sizes) - sizes)[values], order[np.maximum(earlier, 0)], -1)
+    return places
+
+
+def _text_numbers(size: int, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text at each of ``size`` places, and whether the place is inside it, not across its end."""
+    texts = np.repeat(np.arange(len(begins)), np.diff(np.minimum(np.append(begins, size), size)))
+    return texts, np.arange(size) < ends[texts]
 
 
-def _has_passage(passage: np.ndarray, other: np.ndarray, order: np.ndarray, ranked: np.ndarray, least: int) -> bool:
-    """Whether one passage of ``other``, as long as ``passage``, shares ``least`` shingles with it.
+def _numbered(one: np.ndarray, one_begins: np.ndarray, two: np.ndarray, two_begins: np.ndarray) -> list[np.ndarray]:
+    """Small numbers for the shingles of both, equal where texts in the same row have the same shingle."""
+    values = np.concatenate([v ^ mix(_text_numbers(len(v), begins, begins)[0].astype(U64))
+                             for v, begins in ((one, one_begins), (two, two_begins))])
+    order = np.argsort(values)
+    ranked = values[order]
+    numbers = np.empty(len(values), dtype=np.int64)
+    numbers[order[:1]] = 0
+    numbers[order[1:]] = np.cumsum(ranked[1:] != ranked[:-1])
+    return np.split(numbers, [len(one)])
 
-    ``order`` sorts ``other``, and ``ranked`` is the result.  A shingle counts as often as both have it.
+
+def _shared_ranges(own: np.ndarray, other: np.ndarray, width: int, least: int, own_texts: tuple[np.ndarray, np.ndarray] | None = None,
+                   other_texts: tuple[np.ndarray, np.ndarray] | None = None) -> list[tuple[int, int]]:
+    """Ranges of words covered by passages of ``own`` that share at least ``least`` shingles with one passage of ``other``.
+
+    Shingles are small numbers.  With the begins and ends of several texts, each text of ``own`` is compared with that
+    of ``other`` in the same row.
     """
-    values, counts = np.unique(passage, return_counts=True)
-    low, high = np.searchsorted(ranked, values), np.searchsorted(ranked, values, side="right")
-    places = np.sort(np.concatenate([order[a:b] for a, b in zip(low.tolist(), high.tolist())]))
-    # The best passage can be moved until it starts at a shared shingle, or ends with the text.
-    starts = np.unique(np.minimum(places, len(other) - len(passage)))
-    within = np.searchsorted(places, starts + len(passage)) - np.searchsorted(places, starts)
-    for start in starts[within >= least].tolist():
-        found = np.sort(other[start:start + len(passage)])
-        have = np.searchsorted(found, values, side="right") - np.searchsorted(found, values)
-        if np.minimum(have, counts).sum() >= least:
-            return True
-    return False
-
-
-def _shared_ranges(own: np.ndarray, other: np.ndarray, width: int, least: int) -> list[tuple[int, int]]:
-    """Ranges of words covered by passages of ``own`` that share at least ``least`` shingles with one passage of ``other``."""
     if min(len(own), len(other)) < width:
         return []
     words = width + SHINGLE - 1
-    order = np.argsort(other, kind="stable")
-    ranked = other[order]
-    at = np.minimum(np.searchsorted(ranked, own), len(other) - 1)
-    places = np.where(ranked[at] == own, order[at], -1)
-    shared = np.concatenate([[0], np.cumsum(places >= 0)])
+    own_begins, own_ends = own_texts or (np.array([0]), np.array([len(own)]))
+    begins, ends = other_texts or (np.array([0]), np.array([len(other)]))
+    texts, inside = _text_numbers(len(own), own_begins, own_ends)
+    _, other_inside = _text_numbers(len(other), begins, ends)
+    own, other = own.astype(np.int64), other.astype(np.int64)
+    at = np.flatnonzero(other_inside)
+    held = np.bincount(other[at], minlength=max(own.max(), other.max()) + 1)
+    firsts = np.full(len(held), -1)
+    firsts[other[at[::-1]]] = at[::-1]
+    places, counts = np.where(inside, firsts[own], -1), np.where(inside, held[own], 0)
+
+    size = len(own) - width + 1
+    last = (ends - width)[texts]
+    shared, repeated = (np.concatenate([[0], np.cumsum(v)]) for v in (counts > 0, counts > 1))
     possible = shared[width:] - shared[:-width] >= least
+    possible &= (np.arange(size) + width <= own_ends[texts[:size]]) & (last >= begins[texts])[:size]
     if not possible.any():
         return []
-    known = _aligned(own, other, places, width, least)
-    # Shingles that the other document repeats can be in other places than the first.
-    again = (places >= 0) & (ranked[np.minimum(at + 1, len(other) - 1)] == own) & (at + 1 < len(other))
-    once = np.where(again, -1, places)
-    checked: dict[int, bool] = {}
-
-    def compare(i: int) -> bool:
-        passage = slice(i, i + width)
-        if _most_together(places[passage], width) >= least:
-            return True
-        repeated = np.count_nonzero(again[passage])
-        return (repeated > 0 and _most_together(once[passage], width) + repeated >= least
-                and _has_passage(own[passage], other, order, ranked, least))
-
-    def is_alike(i: int) -> bool:
-        if not known[i] and i not in checked:
-            checked[i] = compare(i)
-        return known[i] or checked[i]
-
-    return _joined(np.flatnonzero(possible), is_alike, words)
-
-
-def _joined(places: np.ndarray, is_alike: Callable[[int], bool], words: int) -> list[tuple[int, int]]:
-    """Ranges of words covered by the passages that are alike, of those that start at ``places``.
-
-    Passages that start at most ``words`` apart join into one range.  So from each one found, the farthest that
-    would still join is tried first, and nothing between the two has to be compared.
-    """
-    starts, ranges, k = places.tolist(), [], 0
-    while k < len(starts):
-        if not is_alike(starts[k]):
-            k += 1
-            continue
-        first, found = starts[k], k
-        while found is not None:
-            k, beyond = found, bisect.bisect_right(starts, starts[found] + words)
-            found = next((j for j in range(beyond - 1, k, -1) if is_alike(starts[j])), None)
-        ranges.append((first, starts[k] + words))
-        k = beyond
-    return ranges
+    repeated = repeated[width:] - repeated[:-width]
+    alike = possible & _aligned(places, width, least)
+    possible &= ~alike
+    passages, others, where, once = (np.lib.stride_tricks.sliding_window_view(v, width)
+                                     for v in (own, other, places, np.where(counts > 1, -1, places)))
+
+    # In a text that repeats itself, a passage mostly goes on like the middle place of one of its shingles.
+    stride = len(other) + width
+    order = np.sort(other[at] * stride + at) % stride
+    groups = np.where(counts > 0, (np.cumsum(held) - held)[own], 0)
+    middles = np.where(counts > 0, order[groups + counts // 2], -width)
+    for k in (0, width // 2):
+        def goes_on(starts: np.ndarray) -> np.ndarray:
+            return np.count_nonzero(passages[starts] == others[middles[starts + k] - k], axis=1) >= least
+
+        starts = np.flatnonzero(possible & (repeated > 0))
+        first = middles[starts + k] - k
+        starts = _in_lots(goes_on, starts[(first >= begins[texts[starts]]) & (first <= last[starts])])
+        alike[starts], possible[starts] = True, False
+
+    def is_close(starts: np.ndarray) -> np.ndarray:
+        return _close_together(where[starts], width, np.full(len(starts), least))
+
+    enough = _before(own, held)
+
+    def may_be_alike(starts: np.ndarray) -> np.ndarray:
+        shared = np.count_nonzero(np.lib.stride_tricks.sliding_window_view(enough, width)[starts] < starts[:, None], axis=1)
+        return (shared >= least) & _close_together(once[starts], width, least - repeated[starts])
+
+    def has_passage(starts: np.ndarray) -> np.ndarray:
+        return _has_passage(starts, own, other, order, groups, counts, last[starts], width, least)
+
+    # Passages that start at most ``words`` apart join into one range, so nothing between two of them has to be compared.
+    spread = np.arange(size) + texts[:size] * words
+    for step in (words // 2, 1):
+        found, starts = np.flatnonzero(alike), np.flatnonzero(possible)
+        borders = np.concatenate([[-2 * words], spread[found], [spread[-1] + 2 * words]])
+        after = np.searchsorted(found, starts)
+        starts = starts[borders[after + 1] - borders[after] > words][::step]
+        possible[starts] = False
+        alike[_in_lots(is_close, starts)] = True
+        starts = _in_lots(may_be_alike, starts[~alike[starts] & (repeated[starts] > 0)])
+        alike[_in_lots(has_passage, starts)] = True
+
+    found = np.flatnonzero(alike)
+    border = np.diff(spread[found]) > words
+    return list(zip(found[np.append(True, border)[:len(found)]].tolist(), (found[np.append(border, True)[:len(found)]] + words).tolist()))
 
 
 FOUND = "doc_id long, other_id long, first_word long, end_word long, start long, end long"
@@ -281,24 +378,24 @@ FOUND = "doc_id long, other_id long, first_word long, end_word long, start long,
 def _compare(width: int, least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, part in slices(batch.column("text_a")):
-                pair = [_shingled(part), _shingled(batch.column("text_b").slice(first, len(part)))]
-                ids = [batch.column(c).slice(first, len(part)).to_pylist() for c in ("a", "b")]
-                found = []
-                for own, other in ((0, 1), (1, 0)):
-                    elements, begins, ends, (data, offsets, rows, starts, stops) = pair[own]
-                    others, other_begins, other_ends, _ = pair[other]
-                    for i in range(len(part)):
-                        ranges = _shared_ranges(elements[begins[i]:ends[i]], others[other_begins[i]:other_ends[i]], width, least)
-                        for a, b in ranges:
-                            start, stop = starts[rows[i] + a], stops[rows[i] + b - 1]
-                            # Bytes that continue a character don't count in its position.
-                            before = int(np.count_nonzero(data[offsets[i]:start] & 0xC0 != 0x80))
-                            within = int(np.count_nonzero(data[start:stop] & 0xC0 != 0x80))
-                            found.append((ids[own][i], ids[other][i], a, b, before, before + within))
-                columns = list(zip(*found)) or [()] * 6
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
-                                                 [c.split()[0] for c in FOUND.split(", ")])
+            for begin, longer in slices(batch.column("text_a"), 1 << 19):
+                for more, part in slices(batch.column("text_b").slice(begin, len(longer)), 1 << 19):
+                    first = begin + more
+                    pair = [_shingled(longer.slice(more, len(part))), _shingled(part)]
+                    ids = [batch.column(c).slice(first, len(part)).to_numpy() for c in ("a", "b")]
+                    numbers = _numbered(*pair[0][:2], *pair[1][:2])
+                    for own, other in ((0, 1), (1, 0)):
+                        data, offsets, rows, starts, stops = pair[own][3]
+                        ranges = _shared_ranges(numbers[own], numbers[other], width, least, pair[own][1:3], pair[other][1:3])
+                        a, b = np.array(ranges, dtype=np.int64).reshape(-1, 2).T
+                        at = np.searchsorted(rows, a, side="right") - 1
+                        # Bytes that continue a character don't count in its position.
+                        characters = np.concatenate([[0], np.cumsum(data & 0xC0 != 0x80)])
+                        before = characters[offsets[at]]
+                        columns = (ids[own][at], ids[other][at], a - rows[at], b - rows[at],
+                                   characters[starts[a]] - before, characters[stops[b - 1]] - before)
+                        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
+                                                         [c.split()[0] for c in FOUND.split(", ")])
     return run
 
 

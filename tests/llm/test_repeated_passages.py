@@ -83,6 +83,39 @@ def test_shared_ranges_equal_a_comparison_of_all_passages():
         assert _shared_ranges(own, other, width, least) == ranges
 
 
+def test_texts_compared_together_share_what_each_pair_shares():
+    rng, width, least = np.random.default_rng(4), 12, 10
+
+    def common(a, b):
+        return sum(min(np.count_nonzero(a == x), np.count_nonzero(b == x)) for x in np.unique(a))
+
+    def text(row):
+        parts = [rng.integers(0, 5, 6), np.full(rng.integers(4, 16), 5), np.tile(np.arange(6, 9), rng.integers(1, 6)), np.arange(10, 24)]
+        chosen = [parts[k] for k in rng.permutation(4)[:rng.integers(0, 5)]]
+        return np.concatenate([np.zeros(0, dtype=np.int64), *chosen]).astype(np.int64) + 30 * row
+
+    for _ in range(20):
+        pairs = [(text(row), text(row)) for row in range(12)]
+        joined = []
+        for side in zip(*pairs):
+            # Four shingles lie across each border between two texts.
+            padded = [np.append(t, np.full(4, 30 * row + 5)) for row, t in enumerate(side)]
+            begins = np.cumsum([0, *map(len, padded)])[:-1]
+            joined.append((np.concatenate(padded), (begins, begins + [len(t) for t in side])))
+        (own, own_texts), (other, other_texts) = joined
+        expected = []
+        for begin, (one, two) in zip(own_texts[0].tolist(), pairs):
+            last = None
+            for i in range(len(one) - width + 1):
+                if any(common(one[i:i + width], two[j:j + width]) >= least for j in range(len(two) - width + 1)):
+                    if last is not None and i - last <= width + 4:
+                        expected[-1] = (expected[-1][0], begin + i + width + 4)
+                    else:
+                        expected.append((begin + i, begin + i + width + 4))
+                    last = i
+        assert _shared_ranges(own, other, width, least, own_texts, other_texts) == expected
+
+
 def test_odd_tables(spark):
     text = " ".join(words(1, 60))
     docs = spark.createDataFrame([(1, text), (1, text), (2, text), (None, text), (3, None)], "doc_id long, text string")
